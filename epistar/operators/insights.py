@@ -134,16 +134,22 @@ def monthly_estimate(area_mart: DataFrame, year: int = 2019, min_cases: int = 10
     m = area_mart.where((F.col("year") == year) & (F.col("cases") > min_cases))
     months = m.select("area_code", "area_name", "cases",
                       F.explode(F.sequence(F.lit(first_month), F.lit(12))).alias("month"))
-    cur = seasonal_month(F.col("cases"), F.col("month"), amplitude)
-    prev = seasonal_month(F.col("cases"), F.col("month") - 1, amplitude)
-    prev2 = seasonal_month(F.col("cases"), F.col("month") - 2, amplitude)
-    k = F.when(F.col("month") >= 3, F.lit(3)).otherwise(F.col("month"))
-    window_sum = (cur + F.when(F.col("month") >= 2, prev).otherwise(0)
-                  + F.when(F.col("month") >= 3, prev2).otherwise(0))
-    previous = F.when(F.col("month") >= 2, prev)
-    growth = F.when(previous > 0, round_half_away(cur - previous, previous, scale=1,
-                                                  factor=100, precision=20))
-    return months.select(
-        "area_code", "area_name", "month", cur.alias("cases"), previous.alias("previous"),
-        round_half_away(window_sum, k, scale=1, factor=1, precision=20).alias("moving_avg_3"),
+    mon, total = F.col("month"), F.col("cases")
+    # Plain columns first, so the rounding below refers to them instead of
+    # repeating the curve expression.
+    base = months.select(
+        "area_code", "area_name", "month",
+        seasonal_month(total, mon, amplitude).alias("cases"),
+        F.when(mon >= 2, seasonal_month(total, mon - 1, amplitude)).alias("previous"),
+        F.when(mon >= 3, seasonal_month(total, mon - 2, amplitude)).alias("_prev2"),
+        F.least(mon, F.lit(3)).alias("_k"))
+    window_sum = (F.col("cases") + F.coalesce(F.col("previous"), F.lit(0))
+                  + F.coalesce(F.col("_prev2"), F.lit(0)))
+    growth = F.when(F.col("previous") > 0,
+                    round_half_away(F.col("cases") - F.col("previous"), F.col("previous"),
+                                    scale=1, factor=100, precision=20))
+    return base.select(
+        "area_code", "area_name", "month", "cases", "previous",
+        round_half_away(window_sum, F.col("_k"), scale=1, factor=1,
+                        precision=20).alias("moving_avg_3"),
         F.coalesce(growth, F.lit(0).cast(DecimalType(20, 1))).alias("growth"))

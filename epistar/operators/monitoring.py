@@ -34,15 +34,16 @@ def trend_table(area_mart: DataFrame, amplitude: float = 0.1) -> DataFrame:
     months = m.select("area_code", "year", "cases", "cured", "_pcases",
                       F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     mon = F.col("month")
-    cur = seasonal_month(F.col("cases"), mon, amplitude)
-    mom_base = F.when(mon >= 2, seasonal_month(F.col("cases"), mon - 1, amplitude)) \
-        .otherwise(seasonal_month(F.col("_pcases"), F.lit(12), amplitude))
-    yoy_base = seasonal_month(F.col("_pcases"), mon, amplitude)
-    growth = lambda base: pct(cur - base, base, 2)
-    return months.select(
-        "year", "month", "area_code", cur.alias("cases"),
+    base = months.select(
+        "year", "month", "area_code",
+        seasonal_month(F.col("cases"), mon, amplitude).alias("cases"),
         seasonal_month(F.col("cured"), mon, amplitude).alias("cured"),
-        growth(mom_base).alias("mom_growth"), growth(yoy_base).alias("yoy_growth"))
+        F.when(mon >= 2, seasonal_month(F.col("cases"), mon - 1, amplitude))
+        .otherwise(seasonal_month(F.col("_pcases"), F.lit(12), amplitude)).alias("_mom"),
+        seasonal_month(F.col("_pcases"), mon, amplitude).alias("_yoy"))
+    growth = lambda b: pct(F.col("cases") - F.col(b), F.col(b), 2)
+    return base.select("year", "month", "area_code", "cases", "cured",
+                       growth("_mom").alias("mom_growth"), growth("_yoy").alias("yoy_growth"))
 
 
 def overview(fact: DataFrame, dim_area: DataFrame | None = None) -> DataFrame:

@@ -287,27 +287,35 @@ def feed_reconciliation(cases: DataFrame, totals: DataFrame, years=(2019, 2024))
 def feed_profile(feeds: dict[str, DataFrame], specs=ALL_FEEDS) -> DataFrame:
     """Per feed and column: non-null and null rows, exact distinct values, min, max.
 
-    One aggregate per feed computes every column at once; min and max use the
-    column's own order (numbers numerically) and are then written as text.
+    Every column of every feed is unpivoted into (table, column, number, text)
+    cells and profiled by one ``groupBy(table, column)``, so the exact
+    distinct count is a single two-level aggregation whose first level
+    combines repeated values in the map tasks. Numbers order numerically,
+    text by code point; extremes are written as text.
     """
     parts = []
     for s in specs:
         df = feeds[s.table]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in df.columns:
-            aggs += [F.count(c).alias(f"{c}__nn"), F.count_distinct(c).alias(f"{c}__d"),
-                     F.min(c).cast("string").alias(f"{c}__min"),
-                     F.max(c).cast("string").alias(f"{c}__max")]
-        g = df.agg(*aggs)
-        rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                  F.col(f"{c}__nn").alias("non_null"),
-                                  (F.col("_rows") - F.col(f"{c}__nn")).alias("nulls"),
-                                  F.col(f"{c}__d").alias("distinct_values"),
-                                  F.col(f"{c}__min").alias("min_value"),
-                                  F.col(f"{c}__max").alias("max_value"))
-                         for c in df.columns])
-        parts.append(g.select(F.lit(s.table).alias("table_name"), F.inline(rows)))
-    return _union(parts)
+        numeric = {f.name for f in df.schema.fields
+                   if f.dataType.typeName() in ("long", "integer")}
+        cells = F.array(*[F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c).cast("long") if c in numeric else F.lit(None).cast("long")).alias("num"),
+            (F.lit(None).cast("string") if c in numeric else F.col(c)).alias("txt"))
+            for c in df.columns])
+        parts.append(df.select(F.lit(s.table).alias("table_name"), F.inline(cells)))
+    cells = _union(parts)
+    key = F.coalesce(F.col("num").cast("string"), F.col("txt"))
+    g = cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(key).alias("non_null"),
+        F.count_distinct(key).alias("distinct_values"),
+        F.min("num").alias("_nmin"), F.max("num").alias("_nmax"),
+        F.min("txt").alias("_tmin"), F.max("txt").alias("_tmax"))
+    return g.select(
+        "table_name", "column_name", "non_null", (F.col("_rows") - F.col("non_null")).alias("nulls"),
+        "distinct_values",
+        F.coalesce(F.col("_nmin").cast("string"), F.col("_tmin")).alias("min_value"),
+        F.coalesce(F.col("_nmax").cast("string"), F.col("_tmax")).alias("max_value"))
 
 
 def dropped_feed_counts(feeds: dict[str, DataFrame], adult: DataFrame,

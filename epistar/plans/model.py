@@ -20,7 +20,7 @@ from ..sources.feeds import ALL_FEEDS, CASES, load_feeds
 class Warehouse:
     """Dimensions, facts and marts of one delivery, built on demand."""
 
-    def __init__(self, feeds: dict[str, DataFrame], spark: SparkSession | None = None):
+    def __init__(self, feeds, spark: SparkSession | None = None):
         self.feeds = feeds
         self.spark = spark or next(iter(feeds.values())).sparkSession
 

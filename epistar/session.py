@@ -6,16 +6,19 @@ from pyspark.sql import SparkSession
 
 
 def spark_session(master: str | None = None, partitions: int = 8,
-                  app: str = "epistar") -> SparkSession:
+                  app: str = "epistar", driver_memory: str | None = None) -> SparkSession:
     """Session with adaptive execution, ANSI arithmetic and UTC timestamps.
 
     ``partitions`` sets the initial shuffle width; adaptive execution
     coalesces small partitions, splits skewed join partitions and turns
-    joins with small sides into broadcasts at run time.
+    joins with small sides into broadcasts at run time. ``driver_memory``
+    matters in local mode, where the executors run inside the driver JVM.
     """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
     return (b.config("spark.sql.shuffle.partitions", str(partitions))
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

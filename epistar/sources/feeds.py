@@ -9,6 +9,7 @@ by position to the declared schema, never by header name.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,16 +97,58 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec,
                 .option("header", True).option("mode", "FAILFAST")
                 .option("enforceSchema", True).csv(path))
     if fmt == "parquet":
-        return bind_by_position(spark.read.parquet(path), spec)
+        stored = spark.read.schema(stored_schema(spark, path)).parquet(path)
+        return bind_by_position(stored, spec)
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 
+_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema a Parquet file or folder was written with.
+
+    Inferring it reads file footers, which costs more than the rest of
+    planning for small feeds; it is remembered per path, modification time
+    and size, so a changed delivery is read again.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    key = (path, st.getModificationTime(), st.getLen())
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return _SCHEMAS[key]
+
+
 def feed_path(folder: str, spec: FeedSpec, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{spec.table}.{fmt}")
 
 
+class Feeds(Mapping):
+    """Feeds of one delivery folder by table name, each read on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str, specs=ALL_FEEDS,
+                 fmt: str = "parquet"):
+        self.spark, self.folder, self.fmt = spark, folder, fmt
+        self.specs = {s.table: s for s in specs}
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._read:
+            spec = self.specs[table]
+            self._read[table] = read_feed(self.spark, feed_path(self.folder, spec, self.fmt),
+                                          spec, self.fmt)
+        return self._read[table]
+
+    def __iter__(self):
+        return iter(self.specs)
+
+    def __len__(self) -> int:
+        return len(self.specs)
+
+
 def load_feeds(spark: SparkSession, folder: str,
-               specs=ALL_FEEDS, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All feeds of a delivery folder by table name."""
-    return {s.table: read_feed(spark, feed_path(folder, s, fmt), s, fmt)
-            for s in specs}
+               specs=ALL_FEEDS, fmt: str = "parquet") -> Feeds:
+    """All feeds of a delivery folder by table name (read lazily)."""
+    return Feeds(spark, folder, specs, fmt)

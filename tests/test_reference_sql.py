@@ -16,7 +16,8 @@ from epistar.sources.feeds import ALL_FEEDS
 
 from conftest import data_root
 
-# Jobs that write a whole warehouse are slower; they run on the small delivery only.
+# Jobs that write a whole warehouse are slower; they run on the small delivery,
+# every other job on the dirty copy, which holds every kind of defect.
 HEAVY = {"build_warehouse", "rerun_warehouse_load", "refresh_marts", "fact_cases"}
 
 
@@ -41,8 +42,7 @@ def ducks():
     return {name: _duck(os.path.join(data_root(), name)) for name in ("sf0.001", "odd")}
 
 
-CASES = [(n, d) for n in reference_sql.names() for d in ("sf0.001", "odd")
-         if not (n in HEAVY and d == "odd")]
+CASES = [(n, "sf0.001" if n in HEAVY else "odd") for n in reference_sql.names()]
 
 
 @pytest.mark.parametrize("name,delivery", CASES)
