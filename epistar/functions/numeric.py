@@ -59,22 +59,3 @@ def decimal_pct(num, den, scale: int = 2, in_scale: int = 2,
 def at_least_pct(num, den, threshold: int) -> Column:
     """``100 * num / den >= threshold`` on the unrounded ratio, for den > 0."""
     return _col(num) * 100 >= _col(den) * threshold
-
-
-def share_of(value, total, scale: int = 2) -> Column:
-    """Share of a total in percent; alias of :func:`pct` for readability."""
-    return pct(value, total, scale=scale)
-
-
-def round_half_away_double(c, scale: int = 0) -> Column:
-    """Round a double half away from zero (``F.round`` semantics)."""
-    return F.round(_col(c), scale)
-
-
-def first_band(value, bands, default=None) -> Column:
-    """Searched CASE: the label of the first ``(predicate, label)`` that holds."""
-    expr = None
-    for predicate, label in bands:
-        expr = (F.when(predicate, F.lit(label)) if expr is None
-                else expr.when(predicate, F.lit(label)))
-    return expr.otherwise(F.lit(default)) if default is not None else expr

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.feeds import ALL_FEEDS, CASES, FeedSpec, SEXES
+from ..sources.feeds import ALL_FEEDS, FeedSpec, SEXES
 
 
 def latest_by_key(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -91,7 +91,3 @@ def quarantine_cases(cases: DataFrame, years=(2010, 2025)) -> DataFrame:
 def quarantine_bad_rows(cases: DataFrame) -> DataFrame:
     """Case rows that the fact load drops, with the first failing reason."""
     return quarantine_cases(cases).where(F.col("reason").isNotNull())
-
-
-__all__ = ["latest_by_key", "dedup_stats", "feed_dedup", "clean_feeds",
-           "quarantine_cases", "quarantine_bad_rows", "QUARANTINE_REASONS", "CASES"]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources.feeds import ADULT, CHILD, FEMALE, MALE
+from ..sources.tables import literal_table
 from .keys import assign_keys, insert_if_absent
 
 AREA_COLUMNS = ["area_id", "province_code", "province_name", "area_code", "area_name"]
@@ -66,11 +67,11 @@ def dim_period(cases: DataFrame, min_year: int = 2010) -> DataFrame:
     The table is bounded by the number of distinct years, which does not
     grow with the data; ids are 1..n in year order.
     """
-    years = (cases.select("year").where(F.col("year") >= min_year).distinct()
-             .withColumn("quarter", period_quarter(F.col("year")))
-             .withColumn("semester", period_semester(F.col("year"))))
-    return assign_keys(years, ["year"], "period_id", partitions=1) \
-        .select("period_id", "year", "quarter", "semester")
+    years = cases.select("year").where(F.col("year") >= min_year).distinct()
+    # One row per distinct year: a window without partitioning is bounded here.
+    return years.select(F.row_number().over(Window.orderBy("year")).cast("long").alias("period_id"),
+                        "year", period_quarter(F.col("year")).alias("quarter"),
+                        period_semester(F.col("year")).alias("semester"))
 
 
 def dim_demographic(spark: SparkSession) -> DataFrame:
@@ -78,7 +79,7 @@ def dim_demographic(spark: SparkSession) -> DataFrame:
     schema = StructType([StructField("demographic_id", LongType(), False),
                          StructField("sex", StringType(), False),
                          StructField("age_group", StringType(), False)])
-    return spark.createDataFrame(list(DEMOGRAPHICS), schema)
+    return literal_table(spark, DEMOGRAPHICS, schema)
 
 
 def demographic_id(sex, age_group) -> F.Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -153,3 +153,24 @@ def monthly_estimate(area_mart: DataFrame, year: int = 2019, min_cases: int = 10
         round_half_away(window_sum, F.col("_k"), scale=1, factor=1,
                         precision=20).alias("moving_avg_3"),
         F.coalesce(growth, F.lit(0).cast(DecimalType(20, 1))).alias("growth"))
+
+
+def disease_burden(diseases: DataFrame) -> DataFrame:
+    """Cases per disease and year across areas, with each disease's share.
+
+    Labels are compared after trimming and upper-casing, since exports spell
+    one disease several ways; per (area, year, label) the row with the
+    largest id counts, so spelling variants of one key are not added twice.
+    Only positive counts with a known area, year and label are used. Both
+    steps are pre-aggregated ``groupBy`` operations.
+    """
+    label = F.upper(F.trim(F.col("disease")))
+    latest = (diseases.where(F.col("area_code").isNotNull() & F.col("year").isNotNull()
+                             & F.col("disease").isNotNull())
+              .groupBy("area_code", "year", label.alias("disease"))
+              .agg(F.max_by("cases", "id").alias("cases"))
+              .where(F.col("cases") > 0))
+    g = (latest.groupBy("year", "disease")
+         .agg(F.count(F.lit(1)).alias("areas"), F.sum("cases").alias("cases")))
+    total = F.sum("cases").over(Window.partitionBy("year"))  # one row per disease and year
+    return g.select("year", "disease", "areas", "cases", pct(F.col("cases"), total).alias("case_share"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from ..functions.numeric import RATE, pct, round_half_away
+from ..functions.numeric import pct, round_half_away
 from .insights import seasonal_month
 
 
@@ -186,8 +185,3 @@ def dashboard_extract(fact: DataFrame, dim_area: DataFrame, dim_period: DataFram
                     area_type("area_name").alias("area_type"), F.col("_year").alias("year"),
                     "quarter", "semester", "sex", "age_group", "cases", "suspects", "treated",
                     "cured", "succeeded", "deaths")
-
-
-__all__ = ["trend_table", "overview", "priority_matrix", "urban_rural", "growth_hotspots",
-           "risk_alerts", "adherence_gaps", "top_areas_by_province", "dashboard_extract",
-           "area_type", "RATE", "DecimalType"]

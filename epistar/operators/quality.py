@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.feeds import (ALL_FEEDS, CASE_TOTALS, CASES, CHILDREN, FeedSpec,
-                             SEXES, BY_NAME)
+from ..functions.numeric import round_half_away
+from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, CHILDREN, SEXES
 from .facts import BY_AREA, BY_SEX, latest_counts
 
 
@@ -96,7 +96,6 @@ def check_outliers(area_mart: DataFrame, year: int = 2019, approximate: bool = F
     j = m.crossJoin(F.broadcast(stats))  # stats is a single row
     status = _outlier_status(F.col("cases"), F.col("q1"), F.col("q3"), F.col("mean"),
                              F.col("sd"), iqr_k, sigma_k)
-    from ..functions.numeric import round_half_away
     out = j.select(
         F.lit("Outlier Detection").alias("check_type"), "area_code", "area_name", "cases",
         round_half_away("_sum", "_n", scale=0, factor=1, precision=20)
@@ -352,7 +351,3 @@ def dropped_feed_counts(feeds: dict[str, DataFrame], adult: DataFrame,
         F.count(F.lit(1)).alias("rows"), F.count_if(dropped).alias("dropped_rows"),
         F.coalesce(F.sum(F.when(dropped, F.col("v"))), F.lit(0)).cast("long")
         .alias("dropped_total"))
-
-
-__all__ = [n for n in dir() if n.startswith(("check_", "feed_", "constraint", "dropped",
-                                             "enforce", "Repeated"))] + ["BY_NAME"]

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, dimensions, facts, insights, marts, monitoring, quality
-from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, load_feeds
+from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder
 from .model import Warehouse
 from .warehouse import MARTS, Stopped, WarehouseLoad
 
+# Every delivery carries a few unmarked corrections (repeated business keys);
+# the registered loads continue on them and use the largest id.
+
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_folder(spark, folder)
@@ -47,23 +50,23 @@ def load_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The whole load into a new warehouse; rows of every table written."""
     root = new_run_folder(spark, "warehouse")
-    return WarehouseLoad(spark, folder, root).run()
+    return WarehouseLoad(spark, folder, root, allow_repeated_keys=True).run()
 
 
 def rerun_warehouse_load(spark: SparkSession, folder: str, stop_after: str = "fact") -> DataFrame:
     """A load stopped after ``stop_after`` and started again on the same feeds."""
     root = new_run_folder(spark, "warehouse")
     try:
-        WarehouseLoad(spark, folder, root).run(stop_after=stop_after)
+        WarehouseLoad(spark, folder, root, allow_repeated_keys=True).run(stop_after=stop_after)
     except Stopped:
         pass
-    return WarehouseLoad(spark, folder, root).run()
+    return WarehouseLoad(spark, folder, root, allow_repeated_keys=True).run()
 
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the five marts from a stored fact, twice; rows of each mart."""
     root = new_run_folder(spark, "warehouse")
-    load = WarehouseLoad(spark, folder, root)
+    load = WarehouseLoad(spark, folder, root, allow_repeated_keys=True)
     load.load_raw()
     load.load_dimensions()
     load.load_fact()
@@ -80,7 +83,7 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load, then run every data-quality check and record the summary."""
     root = new_run_folder(spark, "warehouse")
-    load = WarehouseLoad(spark, folder, root)
+    load = WarehouseLoad(spark, folder, root, allow_repeated_keys=True)
     for step in (load.load_raw, load.load_dimensions, load.load_fact, load.refresh_marts):
         step()
     return load.run_quality()
@@ -121,7 +124,7 @@ def fact_child(spark: SparkSession, folder: str) -> DataFrame:
 def fact_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by year, load it again, return the stored rows."""
     root = new_run_folder(spark, "warehouse")
-    load = WarehouseLoad(spark, folder, root)
+    load = WarehouseLoad(spark, folder, root, allow_repeated_keys=True)
     load.load_raw()
     load.load_dimensions()
     load.load_fact()
@@ -322,6 +325,10 @@ def care_cascade_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return insights.care_cascade_by_year(_wh(spark, folder).fact())
 
 
+def disease_burden(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.disease_burden(load_feeds(spark, folder, (DISEASES,))[DISEASES.table])
+
+
 def monthly_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return insights.monthly_estimate(_wh(spark, folder).area_summary())
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimensions, facts, marts, quality
-from ..sources.feeds import ALL_FEEDS, BY_NAME, CASES, load_feeds
-from ..sources.tables import ANALYTICS, RAW, STAGING, Store
+from ..sources.feeds import ALL_FEEDS, CASES, load_feeds
+from ..sources.tables import ANALYTICS, RAW, STAGING, Store, apply_defaults
 
 DIMENSIONS = ("dim_area", "dim_period", "dim_demographic")
 MARTS = ("area_summary", "sex_summary", "kpi_dashboard", "high_burden_areas", "age_summary")
@@ -43,7 +43,7 @@ class WarehouseLoad:
     """One warehouse under ``root`` loaded from one delivery folder."""
 
     def __init__(self, spark: SparkSession, feeds_folder: str, root: str,
-                 fmt: str = "parquet", allow_repeated_keys: bool = True):
+                 fmt: str = "parquet", allow_repeated_keys: bool = False):
         self.spark = spark
         self.folder = feeds_folder
         self.fmt = fmt
@@ -118,12 +118,13 @@ class WarehouseLoad:
 
     def load_fact(self) -> None:
         feeds = self.raw_feeds()
-        violations = quality.constraint_violations(feeds, self.store.read(STAGING, "dim_area"))
-        quality.enforce_unique_keys(violations, allow=self.allow_repeated_keys)
+        if not self.allow_repeated_keys:
+            violations = quality.constraint_violations(feeds, self.store.read(STAGING, "dim_area"))
+            quality.enforce_unique_keys(violations)
         d = self.dims()
         fact = facts.with_fact_ids(facts.build_fact(feeds, d["dim_area"], d["dim_period"]))
-        fact = (fact.select("fact_id", *facts.FACT_COLUMNS)
-                .withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz")))
+        fact = apply_defaults(fact.select("fact_id", *facts.FACT_COLUMNS),
+                              {c: 0 for c in facts.COUNTS}, self.run_ts)
         self.store.replace_partitions(fact, STAGING, "fact_cases", ["year"])
 
     def fact(self) -> DataFrame:
@@ -226,12 +227,12 @@ def quality_summary(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, feeds_folder: str, root: str,
-                    allow_repeated_keys: bool = True, stop_after: str | None = None,
+                    allow_repeated_keys: bool = False, stop_after: str | None = None,
                     resume: bool = True) -> DataFrame:
-    """Run the whole load into ``root`` and return each written table's rows."""
+    """Run the whole load into ``root`` and return each written table's rows.
+
+    The load fails when a joined feed repeats a business key, unless
+    ``allow_repeated_keys`` is set; then the row with the largest id is used.
+    """
     return WarehouseLoad(spark, feeds_folder, root,
                          allow_repeated_keys=allow_repeated_keys).run(stop_after, resume)
-
-
-__all__ = ["WarehouseLoad", "build_warehouse", "quality_summary", "Stopped", "STEPS",
-           "BY_NAME"]

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW, STAGING, ANALYTICS = "raw", "staging", "analytics"
 LAYERS = (RAW, STAGING, ANALYTICS)
@@ -102,3 +103,33 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, table))
         return self.read(layer, table)
+
+
+def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """An inline ``VALUES`` relation with a declared schema."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def apply_defaults(df: DataFrame, columns: dict, run_ts=None,
+                   stamp: str = "loaded_at") -> DataFrame:
+    """Fill omitted columns with their defaults and stamp one load time per run.
+
+    ``columns`` maps each declared column to its default; columns missing
+    from ``df`` are added with it (present columns, NULLs included, are kept,
+    as a column default applies to omitted columns only).
+    """
+    out = df.withColumns({c: F.lit(v) for c, v in columns.items() if c not in df.columns})
+    if run_ts is not None:
+        out = out.withColumn(stamp, F.lit(run_ts).cast("timestamp_ntz"))
+    return out
+
+
+def append_rows(store: "Store", df: DataFrame, layer: str, table: str,
+                columns: list[str] | None = None) -> DataFrame:
+    """``INSERT ... SELECT``: append by a column list (or by position)."""
+    existing = store.read(layer, table).columns if store.complete(layer, table) else None
+    if columns is not None:
+        df = df.select(*columns)
+    elif existing is not None:
+        df = df.toDF(*existing)
+    return store.append(df, layer, table)

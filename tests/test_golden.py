@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from epistar.operators import insights, marts, monitoring, quality
+from epistar.operators import insights, monitoring, quality
 from epistar.plans.model import Warehouse
 
 from conftest import make_feeds

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from epistar.operators import dimensions, facts, keys, marts
+from epistar.operators import keys
 from epistar.plans.model import Warehouse
 
 from conftest import data_root

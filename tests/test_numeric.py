@@ -1,7 +1,6 @@
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from epistar.functions.numeric import pct, round_half_away
 

@@ -1,9 +1,8 @@
 """Checks fire on planted defects (invented rows) and stay quiet otherwise."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from epistar.operators import cleaning, dimensions, quality
+from epistar.operators import cleaning, quality
 from epistar.plans.model import Warehouse
 
 from conftest import make_feeds
