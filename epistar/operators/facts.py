@@ -11,9 +11,10 @@ rows are then joined to the period dimension (bounded by the number of
 years, broadcast) and the area dimension (sized at run time by adaptive
 execution), and expanded into at most four fact rows without a shuffle.
 
-Grain. ``grain="repeat"`` reproduces the published warehouse: suspects and
-deaths (which have no sex) are repeated on both sex rows, and each child
-count is given in full to both child rows, so sums double-count them.
+Grain. ``grain="repeat"`` (the default, which keeps figures comparable with
+dashboards built that way): suspects and deaths (which have no sex) are
+repeated on both sex rows, and each child count is given in full to both
+child rows, so sums double-count them.
 ``grain="allocate"`` splits those counts over the receiving rows (integer
 quotient each, remainder to the first row in sex order) so totals equal the
 feeds.

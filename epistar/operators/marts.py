@@ -83,8 +83,8 @@ KPIS = (
 
 def kpi_scorecard(fact: DataFrame, area_mart: DataFrame, year: int = 2019,
                   high_cases: int = 3000) -> DataFrame:
-    """The four KPI rows before achievement: total cases (every year, as the
-    published dashboard does), mean cure and death rates of ``year``'s areas,
+    """The four KPI rows before achievement: total cases (over every year,
+    although the scorecard is labelled with ``year``), mean cure and death rates of ``year``'s areas,
     and the number of areas above ``high_cases``.
 
     Means are taken exactly over the stored 2-place rates and rounded to 2

@@ -40,8 +40,8 @@ def check_consistency(fact: DataFrame, dim_area: DataFrame,
     """Outcomes against cases per area name, over the whole fact.
 
     Inconsistent when cured plus deaths exceed cases; a warning when there
-    are cases but no outcome. Distinct codes that share a name are added up,
-    as the published check does.
+    are cases but no outcome. The check groups by area name, so distinct
+    codes that share a name are added up.
     """
     per_area = (fact.groupBy("area_code")
                 .agg(F.sum("cases").alias("c"), F.sum("cured").alias("r"),

@@ -171,7 +171,7 @@ class WarehouseLoad:
         return (self.store.read(ANALYTICS, "quality_report")
                 .where(F.col("run_id") == self.run_id).select("check", "findings", "passed"))
 
-    # Driver -------------------------------------------------------------
+    # Running the steps --------------------------------------------------
     def run(self, stop_after: str | None = None, resume: bool = True) -> DataFrame:
         done = self._done_steps() if resume else set()
         actions = {"raw": self.load_raw, "dimensions": self.load_dimensions,
