@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import reliable_checkpoint
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -35,8 +37,8 @@ def assign_keys(df: DataFrame, order_by: list[str], id_col: str,
     # partitioning, and recomputing the range bounds could differ.
     tagged = (ordered
               .withColumn("_part", F.shiftright("_mid", _POS_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
-              .checkpoint(eager=True))
+              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1)))
+    tagged = reliable_checkpoint(tagged)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, dimensions, facts, insights, marts, monitoring, quality
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DISEASES, load_feeds
-from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder
+from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
 from .model import Warehouse
 from .warehouse import MARTS, Stopped, WarehouseLoad
 
@@ -107,7 +107,7 @@ def merge_new_areas(spark: SparkSession, folder: str, stored_until: int = 2021)
     cases = _wh(spark, folder).cases
     stored = store.replace(dimensions.dim_area(cases.where(F.col("year") <= stored_until)),
                            STAGING, "dim_area")
-    merged = dimensions.merge_areas(stored, cases).checkpoint(eager=True)
+    merged = reliable_checkpoint(dimensions.merge_areas(stored, cases))
     return store.replace(merged, STAGING, "dim_area")
 
 
@@ -177,7 +177,7 @@ def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write quarantined case rows and the passing rows as the clean case feed."""
     cases = load_feeds(spark, folder, (CASES,))[CASES.table]
-    judged = cleaning.quarantine_cases(cases).checkpoint(eager=True)
+    judged = reliable_checkpoint(cleaning.quarantine_cases(cases))
     store = _store(spark, "quarantine")
     store.replace(judged.where(F.col("reason").isNull()).drop("reason"), STAGING, "tb_cases_clean")
     return store.replace(judged.where(F.col("reason").isNotNull()), STAGING, "tb_cases_quarantine")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import dimensions, facts, marts, quality
 from ..sources.feeds import ALL_FEEDS, CASES, load_feeds
-from ..sources.tables import ANALYTICS, RAW, STAGING, Store, apply_defaults
+from ..sources.tables import ANALYTICS, RAW, STAGING, Store, apply_defaults, reliable_checkpoint
 
 DIMENSIONS = ("dim_area", "dim_period", "dim_demographic")
 MARTS = ("area_summary", "sex_summary", "kpi_dashboard", "high_burden_areas", "age_summary")
@@ -36,7 +36,7 @@ class Stopped(RuntimeError):
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage before a table is replaced by a result that reads it."""
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 class WarehouseLoad:

@@ -39,6 +39,16 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it,
+    unlike a local checkpoint or a cache.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, name: str = "run") -> str:
     """A folder no earlier run has used, under the shared folder."""
     return f"{shared_folder(spark)}/epistar/{name}-{uuid.uuid4().hex}"
