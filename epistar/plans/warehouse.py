@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import dimensions, facts, marts, quality
+from ..operators.keys import insert_if_absent
 from ..sources.feeds import ALL_FEEDS, CASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, apply_defaults, reliable_checkpoint
 
@@ -34,6 +36,20 @@ class Stopped(RuntimeError):
     """Raised when a load is asked to stop after a given step."""
 
 
+def together(actions: dict, workers: int = 4) -> dict:
+    """Run independent Spark actions as concurrent jobs of this application.
+
+    Each action writes its own table; Spark interleaves the jobs' tasks, so
+    small jobs do not leave the cluster idle one after another. The first
+    failure is raised after all actions have ended.
+    """
+    if workers <= 1 or len(actions) <= 1:
+        return {name: act() for name, act in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = {name: pool.submit(act) for name, act in actions.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage before a table is replaced by a result that reads it."""
     return reliable_checkpoint(df)
@@ -43,8 +59,10 @@ class WarehouseLoad:
     """One warehouse under ``root`` loaded from one delivery folder."""
 
     def __init__(self, spark: SparkSession, feeds_folder: str, root: str,
-                 fmt: str = "parquet", allow_repeated_keys: bool = False):
+                 fmt: str = "parquet", allow_repeated_keys: bool = False,
+                 concurrent_jobs: int = 4):
         self.spark = spark
+        self.workers = concurrent_jobs
         self.folder = feeds_folder
         self.fmt = fmt
         self.store = Store(spark, root)
@@ -91,27 +109,35 @@ class WarehouseLoad:
 
     def load_raw(self) -> None:
         self.store.create_layers()
-        for table, df in load_feeds(self.spark, self.folder, ALL_FEEDS, self.fmt).items():
-            self.store.replace(df, RAW, table)
+        feeds = load_feeds(self.spark, self.folder, ALL_FEEDS, self.fmt)
+        together({t: (lambda t=t: self.store.replace(feeds[t], RAW, t)) for t in feeds},
+                 self.workers)
 
     def load_dimensions(self) -> None:
         cases = self.store.read(RAW, CASES.table)
-        if self.store.complete(STAGING, "dim_area"):
-            stored = self.store.read(STAGING, "dim_area")
-            merged = dimensions.merge_areas(stored, cases).drop("is_new")
-            self.store.replace(_checkpointed(merged), STAGING, "dim_area")
-        else:
-            self.store.replace(dimensions.dim_area(cases), STAGING, "dim_area")
-        periods = dimensions.dim_period(cases)
-        if self.store.complete(STAGING, "dim_period"):
-            from ..operators.keys import insert_if_absent
-            stored = self.store.read(STAGING, "dim_period")
-            merged = insert_if_absent(stored, periods.drop("period_id"), ["year"],
-                                      "period_id").drop("is_new")
-            self.store.replace(_checkpointed(merged), STAGING, "dim_period")
-        else:
-            self.store.replace(periods, STAGING, "dim_period")
-        self.store.replace(dimensions.dim_demographic(self.spark), STAGING, "dim_demographic")
+
+        def areas():
+            if self.store.complete(STAGING, "dim_area"):
+                stored = self.store.read(STAGING, "dim_area")
+                merged = dimensions.merge_areas(stored, cases).drop("is_new")
+                return self.store.replace(_checkpointed(merged), STAGING, "dim_area")
+            return self.store.replace(dimensions.dim_area(cases), STAGING, "dim_area")
+
+        def periods():
+            fresh = dimensions.dim_period(cases)
+            if self.store.complete(STAGING, "dim_period"):
+                stored = self.store.read(STAGING, "dim_period")
+                merged = insert_if_absent(stored, fresh.drop("period_id"), ["year"],
+                                          "period_id").drop("is_new")
+                return self.store.replace(_checkpointed(merged), STAGING, "dim_period")
+            return self.store.replace(fresh, STAGING, "dim_period")
+
+        def demographics():
+            return self.store.replace(dimensions.dim_demographic(self.spark), STAGING,
+                                      "dim_demographic")
+
+        together({"dim_area": areas, "dim_period": periods,
+                  "dim_demographic": demographics}, self.workers)
 
     def dims(self) -> dict[str, DataFrame]:
         return {d: self.store.read(STAGING, d) for d in DIMENSIONS}
@@ -137,33 +163,39 @@ class WarehouseLoad:
         out = {"area_summary": self.store.replace(marts.area_summary(fact, areas),
                                                   ANALYTICS, "area_summary")}
         area_mart = out["area_summary"]
-        out["sex_summary"] = self.store.replace(marts.sex_summary(fact), ANALYTICS, "sex_summary")
-        kpi = marts.kpi_achievement(marts.kpi_scorecard(fact, area_mart))
-        out["kpi_dashboard"] = self.store.replace(kpi, ANALYTICS, "kpi_dashboard")
-        out["high_burden_areas"] = self.store.replace(marts.high_burden_areas(area_mart),
-                                                      ANALYTICS, "high_burden_areas")
-        out["age_summary"] = self.store.replace(marts.age_summary(fact), ANALYTICS, "age_summary")
+        rest = {
+            "sex_summary": marts.sex_summary(fact),
+            "kpi_dashboard": marts.kpi_achievement(marts.kpi_scorecard(fact, area_mart)),
+            "high_burden_areas": marts.high_burden_areas(area_mart),
+            "age_summary": marts.age_summary(fact),
+        }
+        out.update(together({m: (lambda m=m: self.store.replace(rest[m], ANALYTICS, m))
+                             for m in rest}, self.workers))
         return out
 
-    def check_results(self) -> dict[str, DataFrame]:
+    def check_results(self) -> dict:
+        """Builders of every check's result over the stored tables."""
         feeds = self.raw_feeds()
         fact = self.fact()
         areas = self.store.read(STAGING, "dim_area")
         area_mart = self.store.read(ANALYTICS, "area_summary")
         return {
-            "check_completeness": quality.check_completeness(feeds),
-            "check_consistency": quality.check_consistency(fact, areas),
-            "check_outliers": quality.check_outliers(area_mart),
-            "check_dimension_key": quality.check_dimension_key(areas),
-            "check_rate_bounds": quality.check_rate_bounds(area_mart),
-            "check_layer_counts": quality.check_layer_counts(feeds[CASES.table], areas, area_mart),
-            "constraint_violations": quality.constraint_violations(feeds, areas),
+            "check_completeness": lambda: quality.check_completeness(feeds),
+            "check_consistency": lambda: quality.check_consistency(fact, areas),
+            "check_outliers": lambda: quality.check_outliers(area_mart),
+            "check_dimension_key": lambda: quality.check_dimension_key(areas),
+            "check_rate_bounds": lambda: quality.check_rate_bounds(area_mart),
+            "check_layer_counts": lambda: quality.check_layer_counts(feeds[CASES.table], areas,
+                                                                     area_mart),
+            "constraint_violations": lambda: quality.constraint_violations(feeds, areas),
         }
 
     def run_quality(self) -> DataFrame:
         """Write every check's full result, then this run's summary lines."""
-        stored = {name: self.store.replace(df, ANALYTICS, f"quality/{name}")
-                  for name, df in self.check_results().items()}
+        builders = self.check_results()
+        stored = together({n: (lambda n=n: self.store.replace(builders[n](), ANALYTICS,
+                                                              f"quality/{n}"))
+                           for n in builders}, self.workers)
         summary = quality_summary(stored).withColumns({
             "run_id": F.lit(self.run_id),
             "run_ts": F.lit(self.run_ts).cast("timestamp_ntz")})
