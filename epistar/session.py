@@ -28,3 +28,17 @@ def spark_session(master: str | None = None, partitions: int = 8,
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
             .getOrCreate())
+
+
+def partitions_for(spark: SparkSession, folder: str, target_mb: int = 128,
+                   minimum: int = 8) -> int:
+    """Shuffle partitions for a delivery: about one per ``target_mb`` of input.
+
+    Reads only the folder's size from the file system. Adaptive execution
+    then coalesces the smaller shuffles that follow the first aggregation.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    return max(minimum, -(-size // (target_mb * 1024 * 1024)))

@@ -76,6 +76,9 @@ def bind_by_position(df: DataFrame, spec: FeedSpec) -> DataFrame:
     Fails when the column count differs; casts run under ANSI rules, so a
     value that does not fit its declared type fails the job.
     """
+    declared = [(f.name, f.dataType) for f in spec.schema.fields]
+    if [(f.name, f.dataType) for f in df.schema.fields] == declared:
+        return df  # stored exactly in the declared layout: nothing to rename or cast
     if len(df.columns) != len(spec.columns):
         raise ValueError(
             f"{spec.table}: expected {len(spec.columns)} columns "
