@@ -58,9 +58,6 @@ def sex_targets(sex_mart: DataFrame, year: int = 2019, target: int = 80) -> Data
 CASCADE_OPTIMAL = {"detection": 70, "treatment": 90, "success": 85}
 CASCADE_CRITICAL = {"detection": 50, "treatment": 70}
 
-RATE1 = DecimalType(9, 1)
-
-
 def care_cascade(fact: DataFrame, year: int | None = 2019, min_suspects: int = 50,
                  by_year: bool = False, outcome: str = "cured") -> DataFrame:
     """Suspects to diagnosed to treated to cured, per area (and year).

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import pct, round_half_away
 from .insights import seasonal_month
+from .ranking import group_extremes
 
 
 def _previous_year(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -134,12 +135,12 @@ def risk_alerts(area_mart: DataFrame, max_death: int = 5, min_cure: int = 50) ->
     The worst rates of a year come from a per-year aggregate joined back,
     so marking them takes no per-year window.
     """
-    worst = area_mart.groupBy("year").agg(F.max("death_rate").alias("_max_death"),
-                                         F.min("cure_rate").alias("_min_cure"))
     hi = F.col("death_rate") > max_death
     lo = F.col("cure_rate") < min_cure
     alert = F.when(hi & lo, "danger").when(hi, "high_mortality").when(lo, "low_recovery")
-    return (area_mart.where(hi | lo).join(worst, "year")
+    marked = group_extremes(area_mart, ["year"], {"_max_death": F.max("death_rate"),
+                                                  "_min_cure": F.min("cure_rate")})
+    return (marked.where(hi | lo)
             .select("area_code", "area_name", "year", "cure_rate", "death_rate",
                     alert.alias("alert"),
                     (F.col("death_rate") == F.col("_max_death")).alias("worst_mortality"),

@@ -158,9 +158,10 @@ def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     feeds = load_feeds(spark, folder)
     store = _store(spark, "clean")
     parts = []
+    cleaned = cleaning.clean_feeds(feeds)
     for spec in ALL_FEEDS:
         raw = feeds[spec.table]
-        clean = store.replace(cleaning.latest_by_key(raw, spec), STAGING, spec.table)
+        clean = store.replace(cleaned[spec.table], STAGING, spec.table)
         ids = raw.select("id").distinct().agg(F.count(F.lit(1)).alias("ids"))
         n_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
         n_out = clean.agg(F.count(F.lit(1)).alias("rows_out"))

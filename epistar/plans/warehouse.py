@@ -25,8 +25,6 @@ from ..sources.tables import ANALYTICS, RAW, STAGING, Store, apply_defaults, rel
 
 DIMENSIONS = ("dim_area", "dim_period", "dim_demographic")
 MARTS = ("area_summary", "sex_summary", "kpi_dashboard", "high_burden_areas", "age_summary")
-CHECKS = ("check_completeness", "check_consistency", "check_outliers", "check_dimension_key",
-          "check_rate_bounds", "check_layer_counts", "constraint_violations")
 STEPS = ("raw", "dimensions", "fact", "marts", "quality")
 TABLE_LAYERS = {**{d: STAGING for d in DIMENSIONS}, "fact_cases": STAGING,
                 **{m: ANALYTICS for m in MARTS}, "quality_report": ANALYTICS}

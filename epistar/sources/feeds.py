@@ -57,9 +57,6 @@ DISEASES = FeedSpec("disease_cases", "cases", "disease")
 
 ALL_FEEDS: tuple[FeedSpec, ...] = (CASES, TREATED, CURED, SUCCEEDED, SUSPECTS,
                                    DEATHS, CHILDREN, CASE_TOTALS, DISEASES)
-FACT_FEEDS: tuple[FeedSpec, ...] = (CASES, SUSPECTS, TREATED, CURED, SUCCEEDED,
-                                    DEATHS, CHILDREN)
-BY_NAME = {f.table: f for f in ALL_FEEDS}
 
 # Sex labels that the fact load accepts, exactly as exported.
 MALE = "LAKI-LAKI"

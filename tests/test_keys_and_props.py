@@ -63,3 +63,16 @@ def test_fact_ids_resolve_in_dimensions(spark):
     fact = wh.fact(ids=True)
     assert fact.join(wh.dim_area, "area_id", "left_anti").count() == 0
     assert fact.join(wh.dim_period.select("period_id"), "period_id", "left_anti").count() == 0
+
+
+def test_append_rows_by_position_and_by_columns(spark):
+    import tempfile
+    from epistar.sources.tables import RAW, Store, append_rows
+    store = Store(spark, tempfile.mkdtemp(prefix="epistar-append-"))
+    store.create_layers()
+    first = spark.createDataFrame([(1, "a")], "id long, k string")
+    append_rows(store, first, RAW, "t")
+    append_rows(store, spark.createDataFrame([(2, "b")], "x long, y string"), RAW, "t")
+    out = append_rows(store, spark.createDataFrame([("c", 3)], "k string, id long"), RAW, "t",
+                      columns=["id", "k"])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b"), (3, "c")]

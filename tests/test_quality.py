@@ -86,6 +86,7 @@ def test_quarantine_reasons(dirty):
     q = {r.id: r.reason for r in cleaning.quarantine_bad_rows(dirty.cases).collect()}
     assert q == {2: "superseded", 4: "null_area", 5: "year_out_of_range",
                  6: "year_out_of_range", 7: "bad_sex", 8: "null_count"}
+    assert set(q.values()) <= set(cleaning.QUARANTINE_REASONS)
 
 
 def test_name_conflicts(dirty):
