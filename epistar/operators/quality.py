@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_half_away
+from ..functions.numeric import pct, round_half_away
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, CHILDREN, SEXES
 from .facts import BY_AREA, BY_SEX, latest_counts
 
@@ -351,3 +351,27 @@ def dropped_feed_counts(feeds: dict[str, DataFrame], adult: DataFrame,
         F.count(F.lit(1)).alias("rows"), F.count_if(dropped).alias("dropped_rows"),
         F.coalesce(F.sum(F.when(dropped, F.col("v"))), F.lit(0)).cast("long")
         .alias("dropped_total"))
+
+
+def feed_coverage(feeds: dict[str, DataFrame], specs=ALL_FEEDS) -> DataFrame:
+    """Per feed and year: how many area-years of the case feed the feed covers.
+
+    An area-year counts when the case feed has a row for it with a non-null
+    area code and year; it is covered by a feed with any row for the same
+    area code and year. Every feed contributes one bit to a mask per
+    area-year, built by a single pre-aggregated ``groupBy(area_code, year)``
+    over the union of the feeds.
+    """
+    parts = [feeds[s.table].where(F.col("area_code").isNotNull() & F.col("year").isNotNull())
+             .select("area_code", "year", F.lit(1 << i).cast("long").alias("bit"))
+             for i, s in enumerate(specs)]
+    masks = _union(parts).groupBy("area_code", "year").agg(F.bit_or("bit").alias("mask"))
+    base = specs.index(CASES)
+    keys = masks.where(F.col("mask").bitwiseAND(1 << base) != 0)
+    cells = F.array(*[F.struct(F.lit(s.table).alias("feed"),
+                               (F.col("mask").bitwiseAND(1 << i) != 0).alias("hit"))
+                      for i, s in enumerate(specs) if s is not CASES])
+    g = (keys.select("year", F.inline(cells)).groupBy("feed", "year")
+         .agg(F.count(F.lit(1)).alias("area_years"), F.count_if(F.col("hit")).alias("covered")))
+    return g.select("feed", "year", "area_years", "covered",
+                    pct("covered", "area_years").alias("coverage"))

@@ -294,6 +294,10 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_profile(load_feeds(spark, folder))
 
 
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.feed_coverage(load_feeds(spark, folder))
+
+
 def dropped_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return quality.dropped_feed_counts(wh.feeds, wh.fact_adult(), wh.areas, wh.years)
