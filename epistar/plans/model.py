@@ -23,6 +23,7 @@ class Warehouse:
     def __init__(self, feeds, spark: SparkSession | None = None):
         self.feeds = feeds
         self.spark = spark or next(iter(feeds.values())).sparkSession
+        self._built: dict[tuple, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Warehouse":
@@ -57,10 +58,16 @@ class Warehouse:
 
     # Facts ----------------------------------------------------------------
     def fact(self, grain: str = "repeat", ids: bool = False) -> DataFrame:
-        """Adult and child fact rows; ``ids`` adds the dimension ids."""
-        area = self.dim_area if ids else self.areas
-        period = self.dim_period if ids else self.years
-        return facts.build_fact(self.feeds, area, period, grain)
+        """Adult and child fact rows; ``ids`` adds the dimension ids.
+
+        Built once per grain, so marts that read the fact share one plan.
+        """
+        key = ("fact", grain, ids)
+        if key not in self._built:
+            area = self.dim_area if ids else self.areas
+            period = self.dim_period if ids else self.years
+            self._built[key] = facts.build_fact(self.feeds, area, period, grain)
+        return self._built[key]
 
     def fact_adult(self, ids: bool = False) -> DataFrame:
         area = self.dim_area if ids else self.areas
@@ -74,7 +81,10 @@ class Warehouse:
 
     # Marts ----------------------------------------------------------------
     def area_summary(self, grain: str = "repeat") -> DataFrame:
-        return marts.area_summary(self.fact(grain))
+        key = ("area_summary", grain)
+        if key not in self._built:
+            self._built[key] = marts.area_summary(self.fact(grain))
+        return self._built[key]
 
     def sex_summary(self) -> DataFrame:
         return marts.sex_summary(self.fact())
