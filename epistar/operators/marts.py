@@ -140,22 +140,32 @@ def burden_band(cases: F.Column, bands=BURDEN_BANDS):
 
 
 def high_burden(area_mart: DataFrame, year: int | None = 2019, min_cases: int = 100,
-                keep_priorities=(1, 2), population: int = 100000) -> DataFrame:
-    """Areas banded by cases, keeping the top bands, with a nominal incidence.
+                keep_priorities=(1, 2), population: int | DataFrame = 100000) -> DataFrame:
+    """Areas banded by cases, keeping the top bands, with an incidence.
 
-    ``year=None`` bands every year. Incidence is cases per 100 inhabitants of
-    a nominal population, rounded to 2 places.
+    ``year=None`` bands every year. Incidence is cases per 100 inhabitants,
+    rounded to 2 places, of a nominal population (an integer, 100000 by
+    default) or of a table of ``area_code, population`` (NULL where an area
+    has no population); the table is joined after banding, on kept rows only.
     """
     m = area_mart.where(F.col("cases") > min_cases)
     if year is not None:
         m = m.where(F.col("year") == year)
     cat, prio = burden_band(F.col("cases"))
-    return (m.select("area_code", "area_name", "year", "cases",
-                     round_half_away("cases", F.lit(population), scale=2, factor=100,
-                                     precision=10).alias("incidence"),
-                     F.lit(population).cast("long").alias("population"),
-                     cat.alias("category"), prio.alias("priority"))
-            .where(F.col("priority").isin(*keep_priorities)))
+    banded = (m.select("area_code", "area_name", "year", "cases",
+                       cat.alias("category"), prio.alias("priority"))
+              .where(F.col("priority").isin(*keep_priorities)))
+    if isinstance(population, DataFrame):
+        banded = banded.join(population.select("area_code",
+                                               F.col("population").cast("long")),
+                             "area_code", "left")
+    else:
+        banded = banded.withColumn("population", F.lit(population).cast("long"))
+    return banded.select(
+        "area_code", "area_name", "year", "cases",
+        round_half_away("cases", "population", scale=2, factor=100,
+                        precision=10).alias("incidence"),
+        "population", "category", "priority")
 
 
 def high_burden_areas(area_mart: DataFrame, year: int = 2019) -> DataFrame:

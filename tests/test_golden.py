@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from epistar.operators import insights, monitoring, quality
+from epistar.operators import insights, marts, monitoring, quality
 from epistar.plans.model import Warehouse
 
 from conftest import make_feeds
@@ -145,3 +145,12 @@ def test_allocate_grain(wh):
     alfa = (wh.fact("allocate").where("area_code = '9901' AND year = 2019")
             .agg(F.sum("cases"), F.sum("deaths"), F.sum("suspects")).first())
     assert tuple(alfa) == (5500, 50, 3500)
+
+
+def test_incidence_from_a_population_table(spark, wh):
+    # Made-up populations for two of the areas.
+    pop = spark.createDataFrame([("9901", 250000), ("9971", 80000)],
+                                "area_code string, population long")
+    got = rows(marts.high_burden(wh.area_summary(), year=2019, keep_priorities=(1, 2, 3, 4),
+                                 population=pop), "area_code", "incidence", "population")
+    assert got == [("9901", D("2.40"), 250000), ("9902", None, None), ("9971", D("3.75"), 80000)]
