@@ -27,8 +27,12 @@ def area_choices(cases: DataFrame) -> DataFrame:
         F.col("area_name"),
         F.col("province_code").isNull(), F.col("province_code"),
         F.col("province_name").isNull(), F.col("province_name"))).alias("_m")
-    return (cases.where(F.col("area_code").isNotNull() & F.col("area_name").isNotNull())
-            .groupBy("area_code").agg(pick)
+    # Distinct spellings first: a hash aggregate over every row (string keys,
+    # no buffers), leaving the ordered pick to a table of a few rows per code.
+    spellings = (cases.where(F.col("area_code").isNotNull() & F.col("area_name").isNotNull())
+                 .select("area_code", "area_name", "province_code", "province_name")
+                 .distinct())
+    return (spellings.groupBy("area_code").agg(pick)
             .select(F.col("_m.province_code").alias("province_code"),
                     F.col("_m.province_name").alias("province_name"),
                     "area_code",
