@@ -186,3 +186,20 @@ def dashboard_extract(fact: DataFrame, dim_area: DataFrame, dim_period: DataFram
                     area_type("area_name").alias("area_type"), F.col("_year").alias("year"),
                     "quarter", "semester", "sex", "age_group", "cases", "suspects", "treated",
                     "cured", "succeeded", "deaths")
+
+
+def case_totals_history(totals: DataFrame) -> DataFrame:
+    """Yearly all-age case totals per area with growth on the year before.
+
+    The totals feed is cleaned (largest id per area and year; rows with a
+    code, a year and a count). ``prev_total`` is the same area's total of
+    ``year - 1`` (NULL when that year is missing) and ``growth`` is
+    ``100 * (total - prev_total) / prev_total`` to 2 places, NULL when there
+    is no previous total or it is 0.
+    """
+    clean = (totals.where(F.col("area_code").isNotNull() & F.col("year").isNotNull())
+             .groupBy("area_code", "year").agg(F.max_by("cases", "id").alias("total"))
+             .where(F.col("total").isNotNull()))
+    m = _previous_year(clean, {"prev_total": "total"})
+    return m.select("area_code", "year", "total", "prev_total",
+                    pct(F.col("total") - F.col("prev_total"), "prev_total").alias("growth"))

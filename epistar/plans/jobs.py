@@ -345,6 +345,11 @@ def trend_table(spark: SparkSession, folder: str) -> DataFrame:
                        "tb_trend")
 
 
+def case_totals_history(spark: SparkSession, folder: str) -> DataFrame:
+    totals = load_feeds(spark, folder, (CASE_TOTALS,))[CASE_TOTALS.table]
+    return monitoring.case_totals_history(totals)
+
+
 def overview(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.overview(_wh(spark, folder).fact())
 
