@@ -15,22 +15,19 @@ from ..sources.tables import reliable_checkpoint
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def assign_keys(df: DataFrame, order_by: list[str], id_col: str,
                 start: Column | int = 1, partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order_by`` order, without gaps.
 
     ``order_by`` must be unique per row. Rows are range-partitioned and sorted
     in parallel; each partition's offset is the count of the rows in earlier
-    partitions, found from a table with one row per partition. The explicit
-    partition count keeps the layout identical wherever the plan is evaluated.
+    partitions, found from a table with one row per partition. Without
+    ``partitions`` adaptive execution sizes the range partitions; the
+    numbered rows are checkpointed, so the layout is fixed once numbered.
     """
-    n = partitions or _partitions(df)
-    ordered = (df.repartitionByRange(n, *order_by)
-               .sortWithinPartitions(*order_by)
+    ranged = (df.repartitionByRange(partitions, *order_by) if partitions
+              else df.repartitionByRange(*order_by))
+    ordered = (ranged.sortWithinPartitions(*order_by)
                .withColumn("_mid", F.monotonically_increasing_id()))
     # Materialise the numbered rows once (reliable checkpoint in the shared
     # folder): the partition counts and the rows must come from the same

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.feeds import CASES, FEMALE, MALE, SEXES
-from .ingest import ROCKSDB, feed_stream
+from .ingest import ROCKSDB, feed_stream, state_partitions
 
 
 def _latest(sex: str) -> Column:
@@ -38,7 +38,7 @@ def area_totals(rows: DataFrame) -> DataFrame:
 
 def run_area_totals(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
                     max_files_per_trigger: int | None = None,
-                    state_store: str | None = ROCKSDB) -> None:
+                    state_store: str | None = ROCKSDB, partitions: int | None = None) -> None:
     """Process whatever has arrived in ``landing``, then stop (``availableNow``)."""
     if state_store:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
@@ -49,9 +49,10 @@ def run_area_totals(spark: SparkSession, landing: str, changelog: str, checkpoin
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(changelog))
 
-    q = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    with state_partitions(spark, partitions):
+        q = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 def current_totals(spark: SparkSession, changelog: str) -> DataFrame:

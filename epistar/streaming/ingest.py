@@ -10,6 +10,8 @@ nor repeats rows: the restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,26 @@ from ..sources.feeds import ALL_FEEDS, FeedSpec
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries with ``n`` state partitions.
+
+    A stateful query fixes its number of state partitions (the shuffle
+    partitions) in its checkpoint when it first starts; later restarts keep
+    it. The session setting is restored afterwards.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def feed_stream(spark: SparkSession, landing: str, spec: FeedSpec,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed's landing folder as a stream of rows with the declared schema."""
@@ -38,7 +60,7 @@ def ingest_feed(spark: SparkSession, landing: str, raw_table: str, checkpoint: s
 
 def ingest_feeds(spark: SparkSession, landing_root: str, raw_root: str, checkpoint_root: str,
                  specs=ALL_FEEDS, max_files_per_trigger: int | None = None,
-                 state_store: str | None = ROCKSDB) -> None:
+                 state_store: str | None = ROCKSDB, partitions: int | None = None) -> None:
     """Run one ingest pass for every feed: ``<landing_root>/<table>`` into
     ``<raw_root>/<table>``, with progress in ``<checkpoint_root>/<table>``.
 
@@ -47,9 +69,10 @@ def ingest_feeds(spark: SparkSession, landing_root: str, raw_root: str, checkpoi
     """
     if state_store:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
-    for spec in specs:
-        ingest_feed(spark, f"{landing_root}/{spec.table}", f"{raw_root}/{spec.table}",
-                    f"{checkpoint_root}/{spec.table}", spec, max_files_per_trigger)
+    with state_partitions(spark, partitions):
+        for spec in specs:
+            ingest_feed(spark, f"{landing_root}/{spec.table}", f"{raw_root}/{spec.table}",
+                        f"{checkpoint_root}/{spec.table}", spec, max_files_per_trigger)
 
 
 def ingest_summary(spark: SparkSession, raw_root: str, specs=ALL_FEEDS) -> DataFrame:

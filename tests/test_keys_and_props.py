@@ -76,3 +76,10 @@ def test_append_rows_by_position_and_by_columns(spark):
     out = append_rows(store, spark.createDataFrame([("c", 3)], "k string, id long"), RAW, "t",
                       columns=["id", "k"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_assign_keys_with_adaptive_partitions(spark):
+    df = spark.range(0, 20000).select((F.col("id") * 104729 % 20000).alias("k")).repartition(9)
+    rows = keys.assign_keys(df, ["k"], "kid").collect()
+    assert sorted(r.kid for r in rows) == list(range(1, 20001))
+    assert all(r.kid == r.k + 1 for r in rows)
