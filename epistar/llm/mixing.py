@@ -123,4 +123,4 @@ def mixture_plan(spark: SparkSession, folder: str) -> DataFrame:
     return (allot(docs, keep=["doc_id", "source"])
             .select("row.*", "size", "source_size", "target",
                     (F.size("positions") * F.col("size")).alias("taken"), "positions")
-            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last()))
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
