@@ -3,10 +3,10 @@
 Documents link when the Jaccard similarity of their shingle sets reaches a
 percentage. Equal sets are one node of the graph from the start.
 
-To spread the search, each set is cut by hash range into a few more parts than two
-similar sets can differ in, so that similar sets have an equal part that is not empty.
-Sets that share a part form candidate groups; whole groups are packed into bins, and a
-signature tree finds each bin's links. A group larger than a bin is cut into blocks
+To spread the search, each set gives ``RUNS`` hashes of short runs of its shingles. Sets
+with a common run form candidate groups; two sets of 80 percent similarity have none
+with a probability below one in 50,000, at 85 percent below one in 10**8. Whole groups are packed
+into bins, and a signature tree finds each bin's links exactly. A group larger than a bin is cut into blocks
 that share some members; what that leaves outside the group's main component is then
 compared with every block, so no link between components is lost.
 
@@ -31,6 +31,8 @@ from epistar.llm.words import UNSPACED, hashed, mix, pieces
 from epistar.sources.tables import new_run_folder, reliable_checkpoint
 
 WORDS, PERCENT = 5, 80
+#: Runs of shingles that a set is found by, and shingles in a run of all but small sets.
+RUNS, RUN_LENGTH = 60, 8
 #: Sets searched by one tree, about.
 BIN_SETS = 1000
 #: Members that all blocks of a group share.
@@ -65,23 +67,24 @@ def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _sums(shingles, bounds).view(np.int64)
 
 
-def part_hashes(shingles: np.ndarray, size_class: int, percent: int) -> np.ndarray:
-    """Hashes of a set's parts, by which it meets every similar set of the size class.
+def run_hashes(shingles: np.ndarray, size_class: int) -> np.ndarray:
+    """Hashes of short runs of a set's shingles, by which it meets similar sets of the size class.
 
-    Sets of the class have 2**size_class shingles or more, but fewer than twice as
-    many. Similar sets differ in at most ``most`` shingles, so of more parts than that one is
-    equal in both. Empty parts are only given by a set with too few others.
+    Shingles stand on a circle in hash order; a run is the first few of them from a
+    fixed point on. Both sets have the same run with probability J ** length. Sets too
+    small for ``RUNS`` separate runs are put on several circles, each hashed anew.
     """
-    largest = (2 << size_class) - 1
-    most = (100 - percent) * (100 * largest // percent) // 100
-    parts = most + 1 + max(most // 4, min(2 * (most + 1), 18))
-    cuts = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
-    bounds = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
-    full = np.diff(bounds) > 0
-    if full.sum() <= most:
-        full[:] = True
-    seed = np.uint64((size_class << 40) + 1) + np.arange(parts, dtype=np.uint64)
-    return mix(_sums(shingles, bounds) ^ mix(seed))[full]
+    length = min(RUN_LENGTH, 1 + (1 << size_class) // 4)
+    points = min(RUNS, max(1, (1 << size_class) // (2 * RUN_LENGTH)))
+    circles = -(-RUNS // points)
+    seeds = np.arange(1, circles + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)
+    circle = np.sort(mix(shingles[None, :] ^ seeds[:, None]), axis=1)
+    from_point = np.array([(k << 64) // points for k in range(points)], np.uint64)
+    first = np.stack([np.searchsorted(row, from_point) for row in circle])
+    run = (first[:, :, None] + np.arange(length)) % len(shingles)
+    total = mix(np.take_along_axis(circle[:, None, :], run, axis=2)).sum(axis=2, dtype=np.uint64)
+    seed = np.arange(circles * points, dtype=np.uint64) + np.uint64((size_class << 40) + 1)
+    return mix(total.ravel() ^ mix(seed))
 
 
 def _describe(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +96,12 @@ def _describe(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _sign(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(part, node) for each part of each set, and (null, node, other) for sets found to share one here."""
+    """(run, node) for each run of each set, and (null, node, other) for sets found to share one here."""
     seen: set[int] = set()
     for batch in pieces(batches, "text"):
         shingles, bounds = shingle_sets(batch.column("text"), words)
         nodes = set_ids(shingles, bounds)
-        parts, owners = [], []
+        runs, owners = [], []
         for i in np.flatnonzero(np.diff(bounds)).tolist():
             if (node := int(nodes[i])) in seen:
                 continue
@@ -109,39 +112,39 @@ def _sign(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             if 100 * len(own) >= percent * (2 << size_class):
                 classes.append(size_class + 1)
             for c in classes:
-                parts.append(part_hashes(own, c, percent))
-                owners.append(np.full(len(parts[-1]), node))
-        if not parts:
+                runs.append(run_hashes(own, c))
+                owners.append(np.full(len(runs[-1]), node))
+        if not runs:
             continue
-        part, owner = np.concatenate(parts).view(np.int64), np.concatenate(owners)
-        order = np.argsort(part, kind="stable")
-        part, owner = part[order], owner[order]
-        first = np.append(True, part[1:] != part[:-1])
-        hub = owner[np.maximum.accumulate(np.where(first, np.arange(len(part)), 0))]
+        run, owner = np.concatenate(runs).view(np.int64), np.concatenate(owners)
+        order = np.argsort(run, kind="stable")
+        run, owner = run[order], owner[order]
+        first = np.append(True, run[1:] != run[:-1])
+        hub = owner[np.maximum.accumulate(np.where(first, np.arange(len(run)), 0))]
         pairs = np.unique(np.stack([owner[~first], hub[~first]], axis=1), axis=0)
         yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([pa.array(part[first]), pa.nulls(len(pairs), pa.int64())]),
+            [pa.concat_arrays([pa.array(run[first]), pa.nulls(len(pairs), pa.int64())]),
              pa.array(np.concatenate([owner[first], pairs[:, 0]])),
              pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(pairs[:, 1])])],
-            names=["part", "node", "other"])
+            names=["run", "node", "other"])
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie the nodes of each part to the part's first node; rows come sorted by part."""
+    """Tie the nodes of each run to the run's first node; rows come sorted by run."""
     last, hub = None, 0
     for batch in batches:
         if not batch.num_rows:
             continue
         told = np.asarray(batch.column("other").is_valid())
         other = batch.column("other").fill_null(0).to_numpy()
-        node, part = batch.column("node").to_numpy(), batch.column("part").fill_null(0).to_numpy()
+        node, run = batch.column("node").to_numpy(), batch.column("run").fill_null(0).to_numpy()
         ties = [np.stack([node[told], other[told]], axis=1)]
-        node, part = node[~told], part[~told]
-        if len(part):
-            first = np.append(last is None or part[0] != last, part[1:] != part[:-1])
-            at = np.maximum.accumulate(np.where(first, np.arange(len(part)), -1))
+        node, run = node[~told], run[~told]
+        if len(run):
+            first = np.append(last is None or run[0] != last, run[1:] != run[:-1])
+            at = np.maximum.accumulate(np.where(first, np.arange(len(run)), -1))
             hubs = np.where(at < 0, hub, node[at])
-            last, hub = part[-1], hubs[-1]
+            last, hub = run[-1], hubs[-1]
             ties.append(np.stack([node[~first], hubs[~first]], axis=1))
         pairs = np.unique(np.concatenate(ties), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -183,8 +186,8 @@ def near_duplicate_components(docs: DataFrame, words: int = WORDS, percent: int
     described = spark.read.parquet(path)
     nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"))
 
-    met = (docs.select("text").mapInArrow(partial(_sign, words, percent), "part long, node long, other long")
-           .repartition(F.coalesce("part", "node")).sortWithinPartitions("part").mapInArrow(_meet, "a long, b long"))
+    met = (docs.select("text").mapInArrow(partial(_sign, words, percent), "run long, node long, other long")
+           .repartition(F.coalesce("run", "node")).sortWithinPartitions("run").mapInArrow(_meet, "a long, b long"))
     groups = reliable_checkpoint(connected_components(met).join(nodes, "node"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     bins = max(1, groups.count() // BIN_SETS)
