@@ -28,6 +28,8 @@ from epistar.llm.url_rules import split_url
 from epistar.llm.words import pieces
 
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.5
+#: Each host's pages are dealt to so many join keys, as one host may hold much of the crawl.
+SHARES = 32
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>"""
                  r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
@@ -170,7 +172,10 @@ def extract(pages: DataFrame, url: str = "url", source: str = "html", keep: list
                                                                 batch.column("templates").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.string())], names=["row", "text"])
 
-    return (pages.join(site_templates(pages.select("host", "html")), "host", "left")
+    templates = site_templates(pages.select("host", "html")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (pages.withColumn("share", F.pmod(F.hash("row", "html"), F.lit(SHARES)))
+            .join(templates, ["host", "share"], "left")
             .select("row", "html", "templates").mapInArrow(texts, f"row {row}, text string"))
 
 
