@@ -72,7 +72,7 @@ def quarantine_cases(cases: DataFrame, years=(2010, 2025)) -> DataFrame:
     back on the key, rather than a window, so a key with very many rows is
     not sorted in one task; adaptive skew-join handling splits it.
     """
-    rows = cases.select("id", "area_code", "year", "sex", "cases").dropDuplicates(["id"])
+    rows = cases.dropDuplicates(["id"])
     latest = (rows.groupBy("area_code", "year", "sex")
               .agg(F.max("id").alias("_latest")))
     joined = rows.join(latest, ["area_code", "year", "sex"], "left")
@@ -84,10 +84,15 @@ def quarantine_cases(cases: DataFrame, years=(2010, 2025)) -> DataFrame:
               .when(F.col("cases").isNull(), "null_count")
               .when(F.col("cases") <= 0, "non_positive")
               .when(F.col("id") < F.col("_latest"), "superseded"))
-    return joined.select("id", "area_code", "year", "sex", "cases",
-                         reason.alias("reason"))
+    return joined.select(*cases.columns, reason.alias("reason"))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The rows that fail a rule, with what the rules read."""
+    return (judged.where(F.col("reason").isNotNull())
+            .select("id", "area_code", "year", "sex", "cases", "reason"))
 
 
 def quarantine_bad_rows(cases: DataFrame) -> DataFrame:
     """Case rows that the fact load drops, with the first failing reason."""
-    return quarantine_cases(cases).where(F.col("reason").isNotNull())
+    return quarantined(quarantine_cases(cases))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..sources.feeds import (ADULT, CASES, CHILD, CHILDREN, CURED, DEATHS, FEMALE,
                              MALE, SEXES, SUCCEEDED, SUSPECTS, TREATED, FeedSpec)
 from .dimensions import demographic_id
-from .keys import assign_keys
+from .keys import assign_keys, insert_if_absent
 
 BY_SEX = (CASES, TREATED, CURED, SUCCEEDED)
 BY_AREA = (SUSPECTS, DEATHS, CHILDREN)
@@ -189,6 +189,20 @@ def with_fact_ids(fact: DataFrame, start: Column | int = 1) -> DataFrame:
     return assign_keys(fact, FACT_ID_ORDER, "fact_id", start=start)
 
 
+def with_row_ids(fact: DataFrame) -> DataFrame:
+    """``fact_id`` computed in the row from area, year and demographic group.
+
+    It is distinct as long as area ids are, and the same on every load.
+    """
+    return fact.withColumn("fact_id", (F.col("area_id") * 65536 + F.col("year") * 4
+                                       + F.col("demographic_id") - 1).cast("long"))
+
+
+def continue_fact_ids(stored: DataFrame, fact: DataFrame) -> DataFrame:
+    """Stored rows with their ids, and new rows numbered after the largest stored id."""
+    return insert_if_absent(stored, fact, FACT_ID_ORDER, "fact_id").drop("is_new")
+
+
 def latest_counts(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Cleaned feed reduced to its key and count (largest id per key)."""
     return df.groupBy(*spec.key).agg(F.max_by(spec.count, "id").alias(spec.count))

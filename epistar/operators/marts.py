@@ -170,7 +170,11 @@ def high_burden(area_mart: DataFrame, year: int | None = 2019, min_cases: int =
 
 def high_burden_areas(area_mart: DataFrame, year: int = 2019) -> DataFrame:
     """The high-burden mart of one year, ordered by priority then cases."""
-    return (high_burden(area_mart, year)
-            .orderBy("priority", F.desc("cases"), "area_code")
+    return ordered_burden(high_burden(area_mart, year))
+
+
+def ordered_burden(mart: DataFrame) -> DataFrame:
+    """A high-burden mart in order; stored files keep none, so readers sort again."""
+    return (mart.orderBy("priority", F.desc("cases"), "area_code")
             .select("area_code", "area_name", "year", "incidence", "population",
                     "category", "priority"))

@@ -30,8 +30,8 @@ def rank_desc(df: DataFrame, groups: list[str], value: str, rank_col: str) -> Da
 def group_extremes(df: DataFrame, groups: list[str], aggs: dict) -> DataFrame:
     """Attach per-group aggregates (for example the year's largest rate).
 
-    The aggregate table has one row per group; adaptive execution broadcasts
-    it when small and falls back to a shuffle join otherwise.
+    For groups that do not grow with the data, such as years: the aggregate
+    has one row per group and is broadcast, so ``df`` is not shuffled.
     """
     table = df.groupBy(*groups).agg(*[a.alias(n) for n, a in aggs.items()])
-    return df.join(table, groups, "left")
+    return df.join(F.broadcast(table), groups, "left")

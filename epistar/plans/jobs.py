@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.keys import max_key
 from ..operators import cleaning, dimensions, facts, insights, marts, monitoring, quality
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
@@ -64,13 +65,12 @@ def rerun_warehouse_load(spark: SparkSession, folder: str, stop_after: str = "fa
 
 
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the five marts from a stored fact, twice; rows of each mart."""
+    """Rebuild the five marts from a stored fact; rows of each mart."""
     root = new_run_folder(spark, "warehouse")
     load = WarehouseLoad(spark, folder, root, allow_repeated_keys=True)
     load.load_raw()
     load.load_dimensions()
     load.load_fact()
-    load.refresh_marts()
     stored = load.refresh_marts()
     parts = [stored[m].agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(m).alias("table_name"), "rows") for m in MARTS]
@@ -107,8 +107,9 @@ def merge_new_areas(spark: SparkSession, folder: str, stored_until: int = 2021)
     cases = _wh(spark, folder).cases
     stored = store.replace(dimensions.dim_area(cases.where(F.col("year") <= stored_until)),
                            STAGING, "dim_area")
-    merged = reliable_checkpoint(dimensions.merge_areas(stored, cases))
-    return store.replace(merged, STAGING, "dim_area")
+    top = max_key(stored, "area_id")
+    added = reliable_checkpoint(dimensions.merge_areas(stored, cases).where("is_new").drop("is_new"))
+    return store.append(added, STAGING, "dim_area").withColumn("is_new", F.col("area_id") > top)
 
 
 # Facts ---------------------------------------------------------------------
@@ -122,18 +123,17 @@ def fact_child(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact partitioned by year, load it again, return the stored rows."""
+    """Write the fact partitioned by year and return the stored rows."""
     root = new_run_folder(spark, "warehouse")
     load = WarehouseLoad(spark, folder, root, allow_repeated_keys=True)
     load.load_raw()
     load.load_dimensions()
     load.load_fact()
-    load.load_fact()
     return load.fact().select("fact_id", *facts.FACT_COLUMNS)
 
 
 def fact_cases_allocated(spark: SparkSession, folder: str) -> DataFrame:
-    fact = facts.with_fact_ids(_wh(spark, folder).fact("allocate"))
+    fact = facts.with_row_ids(_wh(spark, folder).fact("allocate", ids=True))
     return fact.select("fact_id", *facts.FACT_KEY[:2], "sex", "age_group", *facts.COUNTS)
 
 
@@ -181,7 +181,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     judged = reliable_checkpoint(cleaning.quarantine_cases(cases))
     store = _store(spark, "quarantine")
     store.replace(judged.where(F.col("reason").isNull()).drop("reason"), STAGING, "tb_cases_clean")
-    return store.replace(judged.where(F.col("reason").isNotNull()), STAGING, "tb_cases_quarantine")
+    return store.replace(cleaning.quarantined(judged), STAGING, "tb_cases_quarantine")
 
 
 # Marts ---------------------------------------------------------------------
@@ -219,7 +219,8 @@ def kpi_achievement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_burden_areas(spark: SparkSession, folder: str) -> DataFrame:
-    return _write_mart(spark, _wh(spark, folder).high_burden_areas(), "high_burden_areas")
+    mart = marts.high_burden(_wh(spark, folder).area_summary())
+    return marts.ordered_burden(_write_mart(spark, mart, "high_burden_areas"))
 
 
 def high_burden_all_years(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ def together(actions: dict, workers: int = 4) -> dict:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage before a table is replaced by a result that reads it."""
+    """Cut lineage before rows are added to a table that they were read from."""
     return reliable_checkpoint(df)
 
 
@@ -57,7 +57,7 @@ class WarehouseLoad:
     """One warehouse under ``root`` loaded from one delivery folder."""
 
     def __init__(self, spark: SparkSession, feeds_folder: str, root: str,
-                 fmt: str = "parquet", allow_repeated_keys: bool = False,
+                 fmt: str | None = None, allow_repeated_keys: bool = False,
                  concurrent_jobs: int = 4):
         self.spark = spark
         self.workers = concurrent_jobs
@@ -111,14 +111,23 @@ class WarehouseLoad:
         together({t: (lambda t=t: self.store.replace(feeds[t], RAW, t)) for t in feeds},
                  self.workers)
 
+    def _append_new(self, merged: DataFrame, table: str) -> DataFrame:
+        """Append a dimension's new rows; stored rows are never written again.
+
+        A write that fails leaves the stored rows as they were.
+        """
+        fresh = _checkpointed(merged.where("is_new").drop("is_new"))
+        if fresh.isEmpty():
+            return self.store.read(STAGING, table)
+        return self.store.append(fresh, STAGING, table)
+
     def load_dimensions(self) -> None:
         cases = self.store.read(RAW, CASES.table)
 
         def areas():
             if self.store.complete(STAGING, "dim_area"):
                 stored = self.store.read(STAGING, "dim_area")
-                merged = dimensions.merge_areas(stored, cases).drop("is_new")
-                return self.store.replace(_checkpointed(merged), STAGING, "dim_area")
+                return self._append_new(dimensions.merge_areas(stored, cases), "dim_area")
             return self.store.replace(dimensions.dim_area(cases), STAGING, "dim_area")
 
         def periods():
@@ -126,8 +135,8 @@ class WarehouseLoad:
             if self.store.complete(STAGING, "dim_period"):
                 stored = self.store.read(STAGING, "dim_period")
                 merged = insert_if_absent(stored, fresh.drop("period_id"), ["year"],
-                                          "period_id").drop("is_new")
-                return self.store.replace(_checkpointed(merged), STAGING, "dim_period")
+                                          "period_id")
+                return self._append_new(merged, "dim_period")
             return self.store.replace(fresh, STAGING, "dim_period")
 
         def demographics():
@@ -146,7 +155,7 @@ class WarehouseLoad:
             violations = quality.constraint_violations(feeds, self.store.read(STAGING, "dim_area"))
             quality.enforce_unique_keys(violations)
         d = self.dims()
-        fact = facts.with_fact_ids(facts.build_fact(feeds, d["dim_area"], d["dim_period"]))
+        fact = facts.with_row_ids(facts.build_fact(feeds, d["dim_area"], d["dim_period"]))
         fact = apply_defaults(fact.select("fact_id", *facts.FACT_COLUMNS),
                               {c: 0 for c in facts.COUNTS}, self.run_ts)
         self.store.replace_partitions(fact, STAGING, "fact_cases", ["year"])
@@ -164,7 +173,7 @@ class WarehouseLoad:
         rest = {
             "sex_summary": marts.sex_summary(fact),
             "kpi_dashboard": marts.kpi_achievement(marts.kpi_scorecard(fact, area_mart)),
-            "high_burden_areas": marts.high_burden_areas(area_mart),
+            "high_burden_areas": marts.high_burden(area_mart),
             "age_summary": marts.age_summary(fact),
         }
         out.update(together({m: (lambda m=m: self.store.replace(rest[m], ANALYTICS, m))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from .tables import exists
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -102,23 +104,13 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec,
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 
-_SCHEMAS: dict[tuple, StructType] = {}
-
-
 def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema a Parquet file or folder was written with.
+    """The schema of a Parquet file or of all files of a folder together.
 
-    Inferring it reads file footers, which costs more than the rest of
-    planning for small feeds; it is remembered per path, modification time
-    and size, so a changed delivery is read again.
+    Files of one folder that name their columns differently give more columns
+    than a feed has, which :func:`bind_by_position` rejects.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    st = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    key = (path, st.getModificationTime(), st.getLen())
-    if key not in _SCHEMAS:
-        _SCHEMAS[key] = spark.read.parquet(path).schema
-    return _SCHEMAS[key]
+    return spark.read.option("mergeSchema", True).parquet(path).schema
 
 
 def feed_path(folder: str, spec: FeedSpec, fmt: str = "parquet") -> str:
@@ -129,7 +121,7 @@ class Feeds(Mapping):
     """Feeds of one delivery folder by table name, each read on first use."""
 
     def __init__(self, spark: SparkSession, folder: str, specs=ALL_FEEDS,
-                 fmt: str = "parquet"):
+                 fmt: str | None = None):
         self.spark, self.folder, self.fmt = spark, folder, fmt
         self.specs = {s.table: s for s in specs}
         self._read: dict[str, DataFrame] = {}
@@ -137,10 +129,15 @@ class Feeds(Mapping):
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._read:
             spec = self.specs[table]
-            self._read[table] = read_feed(self.spark, feed_path(self.folder, spec, self.fmt),
-                                          spec, self.fmt)
+            fmt = self.fmt or self._format(spec)
+            self._read[table] = read_feed(self.spark, feed_path(self.folder, spec, fmt), spec, fmt)
         return self._read[table]
 
+    def _format(self, spec: FeedSpec) -> str:
+        """CSV where the delivery holds the feed only as CSV, else Parquet."""
+        found = {f: exists(self.spark, feed_path(self.folder, spec, f)) for f in ("parquet", "csv")}
+        return "csv" if found["csv"] and not found["parquet"] else "parquet"
+
     def __iter__(self):
         return iter(self.specs)
 
@@ -149,6 +146,6 @@ class Feeds(Mapping):
 
 
 def load_feeds(spark: SparkSession, folder: str,
-               specs=ALL_FEEDS, fmt: str = "parquet") -> Feeds:
+               specs=ALL_FEEDS, fmt: str | None = None) -> Feeds:
     """All feeds of a delivery folder by table name (read lazily)."""
     return Feeds(spark, folder, specs, fmt)

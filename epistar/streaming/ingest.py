@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.feeds import ALL_FEEDS, FeedSpec
+from ..sources.feeds import ALL_FEEDS, FeedSpec, bind_by_position, stored_schema
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,18 +41,26 @@ def state_partitions(spark: SparkSession, n: int | None):
 
 
 def feed_stream(spark: SparkSession, landing: str, spec: FeedSpec,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed's landing folder as a stream of rows with the declared schema."""
-    reader = spark.readStream.schema(spec.schema)
+                max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """The feed's landing folder as a stream of rows, bound by position to its layout.
+
+    Files whose columns are named differently from each other are rejected.
+    """
+    if fmt == "csv":
+        reader = (spark.readStream.schema(spec.schema).option("header", True)
+                  .option("mode", "FAILFAST").option("enforceSchema", True))
+    else:
+        reader = spark.readStream.schema(stored_schema(spark, landing))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.csv(landing) if fmt == "csv" else bind_by_position(reader.parquet(landing), spec)
 
 
 def ingest_feed(spark: SparkSession, landing: str, raw_table: str, checkpoint: str,
-                spec: FeedSpec, max_files_per_trigger: int | None = None) -> None:
+                spec: FeedSpec, max_files_per_trigger: int | None = None,
+                fmt: str = "parquet") -> None:
     """Ingest whatever has arrived for one feed, then stop (``availableNow``)."""
-    rows = feed_stream(spark, landing, spec, max_files_per_trigger).dropDuplicates(["id"])
+    rows = feed_stream(spark, landing, spec, max_files_per_trigger, fmt).dropDuplicates(["id"])
     q = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(raw_table))
     q.awaitTermination()
@@ -60,7 +68,8 @@ def ingest_feed(spark: SparkSession, landing: str, raw_table: str, checkpoint: s
 
 def ingest_feeds(spark: SparkSession, landing_root: str, raw_root: str, checkpoint_root: str,
                  specs=ALL_FEEDS, max_files_per_trigger: int | None = None,
-                 state_store: str | None = ROCKSDB, partitions: int | None = None) -> None:
+                 state_store: str | None = ROCKSDB, partitions: int | None = None,
+                 fmt: str = "parquet") -> None:
     """Run one ingest pass for every feed: ``<landing_root>/<table>`` into
     ``<raw_root>/<table>``, with progress in ``<checkpoint_root>/<table>``.
 
@@ -72,7 +81,7 @@ def ingest_feeds(spark: SparkSession, landing_root: str, raw_root: str, checkpoi
     with state_partitions(spark, partitions):
         for spec in specs:
             ingest_feed(spark, f"{landing_root}/{spec.table}", f"{raw_root}/{spec.table}",
-                        f"{checkpoint_root}/{spec.table}", spec, max_files_per_trigger)
+                        f"{checkpoint_root}/{spec.table}", spec, max_files_per_trigger, fmt)
 
 
 def ingest_summary(spark: SparkSession, raw_root: str, specs=ALL_FEEDS) -> DataFrame:
