@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 
 from epistar.llm.words import ALPHANUMERIC, find_words, hash_words, pieces, text_bytes
 
-TRAINING_DOCS = 8_000
-TRAINING_CHARS = 20_000
+TRAINING_DOCS = 5_000
+TRAINING_CHARS = 8_000
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.3
 #: Beginnings of a word, in bytes, that are features beside the whole word.
@@ -52,10 +52,12 @@ class Chain:
 
 def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One column of feature numbers per kind: the word and its beginnings."""
-    columns = [hash_words(data, starts, ends)]
-    columns += [hash_words(data, starts, np.minimum(ends, starts + k)) for k in BEGINNINGS]
-    salted = [(h ^ np.uint64(k * 0x9E3779B9)) * np.uint64(0xD6E8FEB86659FD93) for k, h in enumerate(columns)]
-    return np.stack([(h >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for h in salted], axis=1)
+    out = np.empty((len(starts), 1 + len(BEGINNINGS)), np.int32)
+    for k, length in enumerate((None, *BEGINNINGS)):
+        h = hash_words(data, starts, ends if length is None else np.minimum(ends, starts + length))
+        h = (h ^ np.uint64(k * 0x9E3779B9)) * np.uint64(0xD6E8FEB86659FD93)
+        out[:, k] = h >> np.uint64(64 - FEATURE_BITS)
+    return out
 
 
 def _read(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -138,10 +140,10 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 25, rate: float = 0.5) -> Chain:
-    """Train the chain on three of four documents and the score's curve on the others."""
+    """Train the chain on three of five documents and the score's curve on the others."""
     features, bounds, *_ = _read(texts)
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    for_curve = np.arange(len(toxic)) % 4 == 3
+    for_curve = np.arange(len(toxic)) % 5 >= 3
     chain = Chain(np.zeros(1 << FEATURE_BITS), np.array([0.0, -3.0, 0.0]), np.zeros(7))
     if not toxic[~for_curve].any() or toxic.all():
         chain.curve[0] = -50.0
