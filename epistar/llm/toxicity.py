@@ -11,8 +11,8 @@ Training reads at most about ``TRAINING_DOCS`` labelled documents of at most
 ``TRAINING_CHARS`` characters; scoring reads every text whole.
 
 Rows: null and empty texts have no spans and get the score of a text without toxic
-tokens; equal texts get equal scores; an empty table gives an empty result; without
-any toxic or any clean labelled document every score is 0.
+tokens; equal texts get equal scores; an empty table gives an empty result; with
+fewer than ``LEAST_LABELS`` toxic or clean labelled documents every score is 0.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 
 from epistar.llm.words import ALPHANUMERIC, find_words, hash_words, pieces, text_bytes
 
-TRAINING_DOCS = 5_000
-TRAINING_CHARS = 8_000
+TRAINING_DOCS = 4_000
+TRAINING_CHARS = 6_000
+#: Toxic and clean labelled documents needed of each; with fewer, nothing is scored toxic.
+LEAST_LABELS = 5
 #: A document counts as toxic from this score on.
 THRESHOLD = 0.3
 #: Beginnings of a word, in bytes, that are features beside the whole word.
@@ -71,6 +73,11 @@ def _read(column: pa.Array) -> tuple[np.ndarray, ...]:
     return _features(data, starts, ends), bounds, offsets, starts, ends, data
 
 
+def _emission(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """How much each token's features speak for toxic."""
+    return sum(weights[column] for column in features.T) - 2.0
+
+
 def marginals(emission: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, ...]:
     """(probability of toxic per token, expected moves) by forward-backward over all texts at once.
 
@@ -145,27 +152,29 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 25, rate: float = 0.5)
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
     for_curve = np.arange(len(toxic)) % 5 >= 3
     chain = Chain(np.zeros(1 << FEATURE_BITS), np.array([0.0, -3.0, 0.0]), np.zeros(7))
-    if not toxic[~for_curve].any() or toxic.all():
+    if min(toxic.sum(), (~toxic).sum()) < LEAST_LABELS:
         chain.curve[0] = -50.0
         return chain
-    own = ~for_curve[doc]
-    mine, lengths = features[own], np.diff(bounds)[~for_curve]
+    if min(toxic[for_curve].sum(), (~toxic[for_curve]).sum()) == 0:
+        for_curve[:] = True
+    for_chain = ~for_curve if not for_curve.all() else for_curve
+    mine, lengths = features[for_chain[doc]], np.diff(bounds)[for_chain]
     limits = np.concatenate([[0], np.cumsum(lengths)])
     renumbered = np.repeat(np.arange(len(lengths)), lengths)
-    label = _mark(mine, renumbered, toxic[~for_curve]).astype(float)
+    label = _mark(mine, renumbered, toxic[for_chain]).astype(float)
     previous = np.concatenate([[0.0], label[:-1]])
     previous[limits[:-1][lengths > 0]] = 0
     seen = np.array([(previous * label).sum(), ((1 - previous) * label).sum(), (previous * (1 - label)).sum()])
     squares, move_squares = np.full(len(chain.weights), 1e-6), np.full(3, 1e-6)
     for _ in range(epochs):
-        p, expected = marginals(chain.weights[mine].sum(axis=1) - 2, limits, chain.moves)
+        p, expected = marginals(_emission(chain.weights, mine), limits, chain.moves)
         slope = sum(np.bincount(c, label - p, len(squares)) for c in mine.T) - 0.02 * chain.weights
         squares += slope ** 2
         chain.weights += rate * slope / np.sqrt(squares)
         slope = seen - expected - 0.1 * chain.moves
         move_squares += slope ** 2
         chain.moves += 0.2 * rate * slope / np.sqrt(move_squares)
-    p, _ = marginals(chain.weights[features].sum(axis=1) - 2, bounds, chain.moves)
+    p, _ = marginals(_emission(chain.weights, features), bounds, chain.moves)
     chain.curve = _fit_curve(_summary(p, bounds)[for_curve], toxic[for_curve].astype(float))
     chain.weights = chain.weights.astype(np.float32)
     return chain
@@ -195,8 +204,7 @@ def score(docs: DataFrame, chain: Chain, text: str = "text", keep: list[str] | N
         chain = sent.value
         for batch in pieces(batches, "text"):
             features, bounds, offsets, starts, ends, data = _read(batch.column("text"))
-            emission = sum(chain.weights[c] for c in features.T) - 2.0
-            p, _ = marginals(emission, bounds, chain.moves)
+            p, _ = marginals(_emission(chain.weights, features), bounds, chain.moves)
             value = 1 / (1 + np.exp(-np.clip(_summary(p, bounds) @ chain.curve, -30, 30)))
             hits = np.flatnonzero(p >= 0.5)
             letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before each byte
