@@ -39,7 +39,8 @@ _LOCAL, _ALNUM = "A-Za-z0-9._%+-", "A-Za-z0-9"
 PATTERNS = {
     "email": rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
+    # A shorter run of digits fails the check wherever it starts, and texts can hold very many.
+    "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": rf"(?<![{_ALNUM}_-])(?=[{_ALNUM}_-]*[0-9])(?=[{_ALNUM}_-]*[A-Za-z])[{_ALNUM}_-]{{20,}}+",
 }
