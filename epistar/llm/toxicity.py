@@ -17,6 +17,7 @@ fewer than ``LEAST_LABELS`` toxic or clean labelled documents every score is 0.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -148,7 +149,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
 
 def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 25, rate: float = 0.5) -> Chain:
     """Train the chain on three of five documents and the score's curve on the others."""
-    features, bounds, *_ = _read(texts)
+    features, bounds = _read(texts)[:2]
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
     for_curve = np.arange(len(toxic)) % 5 >= 3
     chain = Chain(np.zeros(1 << FEATURE_BITS), np.array([0.0, -3.0, 0.0]), np.zeros(7))
@@ -180,6 +181,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 25, rate: float = 0.5)
     return chain
 
 
+def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chain fitted to all rows (key, text, toxic), in an order that does not depend on their arrival."""
+    batches = list(batches)
+    if batches:
+        rows = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("text", "ascending")])
+        chain = fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() > 0)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chain)], pa.binary())], names=["chain"])
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> Chain:
     """Fit the chain to a fixed sample of the labelled documents."""
@@ -189,8 +199,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (docs.select(F.col(key).alias("key"), F.substring(F.col(text), 1, TRAINING_CHARS + 1).alias("text"))
             .where(F.length("text") <= TRAINING_CHARS)
-            .join(F.broadcast(chosen), "key").select("key", "text", "toxic").toArrow().sort_by("key"))
-    return fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() > 0)
+            .join(F.broadcast(chosen), "key").select("key", "text", "toxic"))
+    # The bounded sample is fitted in one task, so that the driver holds the weights but no texts.
+    fitted = rows.repartition(1).mapInArrow(_fit_rows, "chain binary").first()
+    return pickle.loads(fitted.chain) if fitted else fit(pa.array([], pa.string()), np.zeros(0, bool))
 
 
 def score(docs: DataFrame, chain: Chain, text: str = "text", keep: list[str] | None = None) -> DataFrame:
