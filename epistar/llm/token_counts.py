@@ -77,7 +77,12 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id
      .write.mode("append").parquet(cache))
     # Two runs that append at the same time may both store a text.
     counts = (spark.read.schema(CACHE).parquet(cache).where(F.col("version") == version)
+              .join(texts.select("digest").distinct(), "digest", "left_semi")
               .groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")))
+    # Spark can split the rows of a very frequent text only if the join's other side is a plain table.
+    found = new_run_folder(spark, "found-counts")
+    counts.write.parquet(found)
+    counts = spark.read.parquet(found)
     return (texts.select("key", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
             .join(counts, "digest").select("key", "n_bytes", "n_tokens"))
 

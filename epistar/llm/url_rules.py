@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistar.sources.tables import new_run_folder
+
 #: Hexadecimal digits of the digest that expansions and rules are joined on.
 SHORT = 8
 DEFAULT = "allow"
@@ -54,6 +56,10 @@ def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     listed = rules.select(known.alias("known"), F.substring(known, 1, SHORT).alias("short"), rank.alias("rank"))
     best = (expanded.join(listed, "short").where(F.col("digest") == F.col("known"))
             .groupBy("host", "path").agg(F.max("rank").alias("rank")))
+    # Spark can split the rows of a very frequent URL only if the join's other side is a plain table.
+    path = new_run_folder(pages.sparkSession, "url-rules")
+    best.write.parquet(path)
+    best = pages.sparkSession.read.parquet(path)
     return (pages.join(best, ["host", "path"], "left")
             .select("row", "host", "path", F.col("rank.rule").alias("rule"),
                     F.coalesce("rank.verdict", F.lit(DEFAULT)).alias("verdict")))
