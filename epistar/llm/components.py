@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from epistar.sources.tables import reliable_checkpoint
 
 
+#: Edges per task, about: passes over few edges then write few small shuffle files.
+TASK_EDGES = 100_000
+
+
 def _tie(edges: DataFrame, upward: bool) -> DataFrame:
     """Tie each node's neighbours (only the larger ones if ``upward``) to its smallest one."""
     low = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -34,5 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         state = reached
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = reliable_checkpoint(_tie(_tie(both, True).distinct(), False).distinct())
+        tasks = 1 + reached[0] // TASK_EDGES
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
+        larger = _tie(both, True).coalesce(tasks).distinct().coalesce(tasks)
+        edges = reliable_checkpoint(_tie(larger, False).coalesce(tasks).distinct().coalesce(tasks))
