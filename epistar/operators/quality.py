@@ -172,9 +172,10 @@ def constraint_violations(feeds: dict[str, DataFrame], dim_area: DataFrame,
                                cat.alias("cat"), F.lit(s.category is not None).alias("has_cat"),
                                "id", F.coalesce(long_code, F.lit(False)).alias("too_long")))
     rows = _union(parts)
-    per_key = (rows.groupBy("table_name", "area_code", "year", "cat", "has_cat")
-               .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"),
-                    F.count_distinct(F.when(F.col("too_long"), F.col("id"))).alias("long_ids")))
+    key = ["table_name", "area_code", "year", "cat", "has_cat"]
+    per_id = rows.groupBy(*key, "id").agg(F.count(F.lit(1)).alias("n"), F.max("too_long").alias("too_long"))
+    per_key = per_id.groupBy(*key).agg(F.sum("n").alias("n"), F.count("id").alias("ids"),
+                                       F.sum(F.col("too_long").cast("int")).alias("long_ids"))
     areas = dim_area.select("area_code", F.lit(True).alias("_known")).distinct()
     per_key = per_key.join(areas, "area_code", "left")
     null_key = (F.col("area_code").isNull() | F.col("year").isNull()
@@ -286,71 +287,61 @@ def feed_reconciliation(cases: DataFrame, totals: DataFrame, years=(2019, 2024))
 def feed_profile(feeds: dict[str, DataFrame], specs=ALL_FEEDS) -> DataFrame:
     """Per feed and column: non-null and null rows, exact distinct values, min, max.
 
-    Every column of every feed is unpivoted into (table, column, number, text)
-    cells and profiled by one ``groupBy(table, column)``, so the exact
-    distinct count is a single two-level aggregation whose first level
-    combines repeated values in the map tasks. Numbers order numerically,
-    text by code point; extremes are written as text.
+    Numbers order numerically, text by code point; extremes are written as text.
+    """
+    return (_column_profile(feeds, specs, ("long", "integer"), "long")
+            .unionByName(_column_profile(feeds, specs, ("string",), "string")))
+
+
+def _column_profile(feeds, specs, types: tuple[str, ...], kind: str) -> DataFrame:
+    """Profile of all columns of some types.
+
+    Equal values of a column are counted together first, so the extremes and the
+    distinct count are taken over distinct values only.
     """
     parts = []
     for s in specs:
         df = feeds[s.table]
-        numeric = {f.name for f in df.schema.fields
-                   if f.dataType.typeName() in ("long", "integer")}
-        cells = F.array(*[F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col(c).cast("long") if c in numeric else F.lit(None).cast("long")).alias("num"),
-            (F.lit(None).cast("string") if c in numeric else F.col(c)).alias("txt"))
-            for c in df.columns])
+        cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast(kind).alias("value"))
+                          for f in df.schema.fields if f.dataType.typeName() in types])
         parts.append(df.select(F.lit(s.table).alias("table_name"), F.inline(cells)))
-    cells = _union(parts)
-    key = F.coalesce(F.col("num").cast("string"), F.col("txt"))
-    g = cells.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(key).alias("non_null"),
-        F.count_distinct(key).alias("distinct_values"),
-        F.min("num").alias("_nmin"), F.max("num").alias("_nmax"),
-        F.min("txt").alias("_tmin"), F.max("txt").alias("_tmax"))
-    return g.select(
-        "table_name", "column_name", "non_null", (F.col("_rows") - F.col("non_null")).alias("nulls"),
-        "distinct_values",
-        F.coalesce(F.col("_nmin").cast("string"), F.col("_tmin")).alias("min_value"),
-        F.coalesce(F.col("_nmax").cast("string"), F.col("_tmax")).alias("max_value"))
-
-
-def dropped_feed_counts(feeds: dict[str, DataFrame], adult: DataFrame,
-                        dim_area: DataFrame, dim_period: DataFrame,
+    values = _union(parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    count_of = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("long")
+    return values.groupBy("table_name", "column_name").agg(
+        count_of(F.col("value").isNotNull()).alias("non_null"), count_of(F.col("value").isNull()).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.min("value").cast("string").alias("min_value"),
+        F.max("value").cast("string").alias("max_value"))
+
+
+def dropped_feed_counts(feeds: dict[str, DataFrame], dim_area: DataFrame, dim_period: DataFrame,
                         years=(2010, 2025)) -> DataFrame:
     """Positive cleaned feed counts that reach no fact row, per feed.
 
-    By-sex feeds match adult fact keys on (area, year, sex), by-area feeds on
-    (area, year); a child count is dropped when its year is out of range or
-    its area or year is missing from the dimensions.
+    By-sex counts need a qualifying case row of their area, year and sex, by-area
+    counts one of either sex; a child count is dropped when its year is out of range
+    or its area or year is missing from the dimensions. All feeds are cleaned by one
+    aggregate; an area's year then has a handful of rows, which see each other's case
+    rows in one window.
     """
-    lo, hi = years
-    sex_keys = adult.select("area_code", "year", "sex", F.lit(True).alias("_hit"))
-    area_keys = adult.select("area_code", "year").distinct().withColumn("_hit", F.lit(True))
-    parts = []
-    for s in BY_SEX[1:]:
-        c = latest_counts(feeds[s.table], s).where(F.col(s.count) > 0)
-        parts.append(c.join(sex_keys, ["area_code", "year", "sex"], "left")
-                     .select(F.lit(s.table).alias("feed"), F.col(s.count).alias("v"), "_hit"))
-    for s in BY_AREA:
-        c = latest_counts(feeds[s.table], s).where(F.col(s.count) > 0)
-        if s is CHILDREN:
-            ok = (c.join(dim_area.select("area_code"), "area_code", "left_semi")
-                  .join(F.broadcast(dim_period.select("year")), "year", "left_semi")
-                  .where(F.col("year").between(lo, hi))
-                  .select("area_code", "year", F.lit(True).alias("_hit")))
-            hit = c.join(ok, ["area_code", "year"], "left")
-        else:
-            hit = c.join(area_keys, ["area_code", "year"], "left")
-        parts.append(hit.select(F.lit(s.table).alias("feed"), F.col(s.count).alias("v"), "_hit"))
-    rows = _union(parts)
-    dropped = F.col("_hit").isNull()
-    return rows.groupBy("feed").agg(
+    specs = (*BY_SEX, *BY_AREA)
+    rows = _union([feeds[s.table].select(
+        F.lit(s.table).alias("feed"), "area_code", "year",
+        (F.col("sex") if s in BY_SEX else F.lit(None).cast("string")).alias("sex"),
+        F.col(s.count).alias("v"), "id") for s in specs])
+    latest = (rows.groupBy("feed", "area_code", "year", "sex").agg(F.max_by("v", "id").alias("v"))
+              .where(F.col("v") > 0))
+    case_sex = F.when((F.col("feed") == CASES.table) & F.col("sex").isin(*SEXES), F.col("sex"))
+    seen = latest.withColumn("sexes", F.collect_set(case_sex).over(Window.partitionBy("area_code", "year")))
+    known = (seen.where(F.col("feed") != CASES.table)
+             .join(dim_area.select("area_code", F.lit(True).alias("area")), "area_code", "left")
+             .join(F.broadcast(dim_period.select("year", F.lit(True).alias("period"))), "year", "left"))
+    matched = (F.when(F.col("feed") == CHILDREN.table, True)
+               .when(F.col("feed").isin(*[s.table for s in BY_AREA]), F.size("sexes") > 0)
+               .otherwise(F.array_contains("sexes", F.col("sex"))))
+    dropped = ~F.coalesce(F.col("area") & F.col("period") & F.col("year").between(*years) & matched, F.lit(False))
+    return known.groupBy("feed").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(dropped).alias("dropped_rows"),
-        F.coalesce(F.sum(F.when(dropped, F.col("v"))), F.lit(0)).cast("long")
-        .alias("dropped_total"))
+        F.coalesce(F.sum(F.when(dropped, F.col("v"))), F.lit(0)).cast("long").alias("dropped_total"))
 
 
 def feed_coverage(feeds: dict[str, DataFrame], specs=ALL_FEEDS) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import max_key
-from ..operators import cleaning, dimensions, facts, insights, marts, monitoring, quality
+from ..operators import (cleaning, dimensions, facts, indicators, insights, marts, monitoring, planning,
+                         quality)
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
 from .model import Warehouse
-from .warehouse import MARTS, Stopped, WarehouseLoad
+from .warehouse import MARTS, Stopped, WarehouseLoad, together
 
 # Every delivery carries a few unmarked corrections (repeated business keys);
 # the registered loads continue on them and use the largest id.
@@ -157,22 +158,9 @@ def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Write every cleaned feed; cleaning counts per feed."""
     feeds = load_feeds(spark, folder)
     store = _store(spark, "clean")
-    parts = []
     cleaned = cleaning.clean_feeds(feeds)
-    for spec in ALL_FEEDS:
-        raw = feeds[spec.table]
-        clean = store.replace(cleaned[spec.table], STAGING, spec.table)
-        ids = raw.select("id").distinct().agg(F.count(F.lit(1)).alias("ids"))
-        n_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
-        n_out = clean.agg(F.count(F.lit(1)).alias("rows_out"))
-        parts.append(n_in.crossJoin(ids).crossJoin(n_out).select(  # single-row aggregates
-            F.lit(spec.table).alias("feed"), "rows_in",
-            (F.col("rows_in") - F.col("ids")).alias("resent"),
-            (F.col("ids") - F.col("rows_out")).alias("superseded"), "rows_out"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    together({t: (lambda t=t: store.replace(cleaned[t], STAGING, t)) for t in cleaned})
+    return cleaning.feed_dedup(feeds)
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +289,7 @@ def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    return quality.dropped_feed_counts(wh.feeds, wh.fact_adult(), wh.areas, wh.years)
+    return quality.dropped_feed_counts(wh.feeds, wh.areas, wh.years)
 
 
 # Insights --------------------------------------------------------------------
@@ -387,3 +375,23 @@ def adherence_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def top_areas_by_province(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return monitoring.top_areas_by_province(wh.area_summary(), wh.areas)
+
+
+def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
+    table = indicators.indicator_table(load_feeds(spark, folder))
+    return _store(spark, "indicators").replace(table, ANALYTICS, "indicator_table")
+
+
+# Planning ----------------------------------------------------------------------
+
+def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.case_forecast(load_feeds(spark, folder, (CASE_TOTALS,))[CASE_TOTALS.table])
+
+
+def risk_groups(spark: SparkSession, folder: str) -> DataFrame:
+    profiles = planning.area_profiles(_wh(spark, folder).area_summary())
+    return planning.risk_groups(_write_mart(spark, profiles, "area_profiles"))
+
+
+def dashboard_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.filter_totals(_wh(spark, folder).fact())

@@ -149,7 +149,8 @@ class WarehouseLoad:
     def dims(self) -> dict[str, DataFrame]:
         return {d: self.store.read(STAGING, d) for d in DIMENSIONS}
 
-    def load_fact(self) -> None:
+    def load_fact(self, whole: bool = False) -> None:
+        """Replace the fact's years that the feeds hold, or with ``whole`` all of it."""
         feeds = self.raw_feeds()
         if not self.allow_repeated_keys:
             violations = quality.constraint_violations(feeds, self.store.read(STAGING, "dim_area"))
@@ -158,7 +159,8 @@ class WarehouseLoad:
         fact = facts.with_row_ids(facts.build_fact(feeds, d["dim_area"], d["dim_period"]))
         fact = apply_defaults(fact.select("fact_id", *facts.FACT_COLUMNS),
                               {c: 0 for c in facts.COUNTS}, self.run_ts)
-        self.store.replace_partitions(fact, STAGING, "fact_cases", ["year"])
+        write = self.store.replace if whole else self.store.replace_partitions
+        write(fact, STAGING, "fact_cases", ["year"])
 
     def fact(self) -> DataFrame:
         return self.store.read(STAGING, "fact_cases")

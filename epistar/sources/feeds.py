@@ -60,6 +60,11 @@ DISEASES = FeedSpec("disease_cases", "cases", "disease")
 ALL_FEEDS: tuple[FeedSpec, ...] = (CASES, TREATED, CURED, SUCCEEDED, SUSPECTS,
                                    DEATHS, CHILDREN, CASE_TOTALS, DISEASES)
 
+# Quotes inside texts are doubled. The null marker is a character that no text holds:
+# with an empty one Spark would read empty texts as null too.
+CSV_OPTIONS = {"header": True, "mode": "FAILFAST", "enforceSchema": True, "columnPruning": False,
+               "multiLine": True, "lineSep": "\n", "escape": '"', "nullValue": "\0", "emptyValue": ""}
+
 # Sex labels that the fact load accepts, exactly as exported.
 MALE = "LAKI-LAKI"
 FEMALE = "PEREMPUAN"
@@ -91,13 +96,13 @@ def read_feed(spark: SparkSession, path: str, spec: FeedSpec,
     """Read one feed file or folder with its fixed layout.
 
     CSV is read with the declared schema and ``FAILFAST``, so a malformed row
-    fails the job instead of being dropped or nulled. Parquet is read as
-    stored and bound by position.
+    fails the job instead of being dropped or nulled. An empty field is null, a
+    quoted empty one is an empty text. Quoted texts may hold line breaks, so Spark
+    reads a CSV file in one task: deliver large feeds as folders of files.
+    Parquet is read as stored and bound by position.
     """
     if fmt == "csv":
-        return (spark.read.schema(spec.schema)
-                .option("header", True).option("mode", "FAILFAST")
-                .option("enforceSchema", True).csv(path))
+        return (spark.read.schema(spec.schema).options(**CSV_OPTIONS).csv(path))
     if fmt == "parquet":
         stored = spark.read.schema(stored_schema(spark, path)).parquet(path)
         return bind_by_position(stored, spec)
