@@ -8,8 +8,10 @@ smoothed share of the corpus, so that every text has a probability.
 
 Word counts cover all training documents and are summed by Spark. Up to
 ``DICTIONARY`` of the most frequent words are sent to the tasks; counts of rarer ones
-are joined by word. The network itself is fitted by truncated backpropagation to at
-most about ``TRAINING_DOCS`` training documents of at most ``TRAINING_CHARS`` characters.
+are joined by word. The network reads all training documents as well, by truncated
+backpropagation in Spark tasks. In each of up to ``ROUNDS`` rounds every task goes on
+from the same weights with a share of its own, and the mean of their weights, by
+tokens read, starts the next round. A corpus of one share is read repeatedly.
 
 Rows: null and empty texts consist of the end alone; equal texts get equal scores;
 an empty table gives an empty result; further columns are ignored.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,14 @@ from epistar.sources.tables import new_run_folder
 CLASSES, PER_CLASS = 24, 64
 STATE = 24
 DICTIONARY = 500_000
-TRAINING_DOCS, TRAINING_CHARS = 3_000, 20_000
-STREAMS, STEPS, UPDATES = 64, 24, 900
+#: Parallel stretches that a task learns from at once, at least and at most, and tokens of each in an update.
+STREAMS, STEPS = (64, 256), 24
+#: Updates that a network gets at least, and updates in which a task reads a full share.
+UPDATES, SHARE_UPDATES = 900, 300
+ROUNDS = 4
+SHARE_TOKENS = STREAMS[1] * STEPS * SHARE_UPDATES
+#: Tokens in a row of the numbered corpus, and parts in which weights are averaged.
+ROW_TOKENS, WEIGHT_PARTS = 1 << 16, 16
 #: Added to each word's count, the unseen word included.
 SMOOTHING = 0.1
 END = np.uint64(0x5DEECE66D)
@@ -119,15 +128,22 @@ class Network:
                     back[rows] += slope @ w["word"][c].T
         return value, back
 
-    def learn(self, tokens: np.ndarray, updates: int = UPDATES) -> None:
-        """Truncated backpropagation over parallel stretches of one long run of documents."""
-        length = (len(tokens) - 1) // STREAMS
+    def learn(self, tokens: np.ndarray, updates: int = UPDATES, done: float = 0.0, after: float = 1.0) -> None:
+        """Truncated backpropagation over parallel stretches of one long run of documents.
+
+        All tokens are read, more than once if ``updates`` asks for it. The rate falls with the
+        part of the whole training that is behind: ``done`` before this call, ``after`` at its end.
+        """
+        streams = int(np.clip(len(tokens) // (STEPS * SHARE_UPDATES), *STREAMS))
+        length = -(-(len(tokens) - 1) // streams)
         if length < 1:
             return
-        lanes = tokens[:length * STREAMS].reshape(STREAMS, length)
-        following = tokens[1:length * STREAMS + 1].reshape(STREAMS, length)
+        # The last stretches go on at the start of the run, so that none is shorter.
+        run = np.resize(tokens, length * streams + 1)
+        lanes, following = (x.reshape(streams, length).T.copy() for x in (run[:-1], run[1:]))
+        updates = max(updates, -(-length // STEPS))
         mean, square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        state, at, h = np.zeros((STREAMS, STATE), np.float32), 0, STATE
+        state, at, h = np.zeros((streams, STATE), np.float32), 0, STATE
         for update in range(1, updates + 1):
             if at >= length:
                 state, at = np.zeros_like(state), 0
@@ -135,29 +151,34 @@ class Network:
             at += STEPS
             states, memory = [], []
             for t in now:
-                state, kept = self.step(state, lanes[:, t])
+                state, kept = self.step(state, lanes[t])
                 states.append(state)
                 memory.append(kept)
             slopes = {k: np.zeros_like(v) for k, v in self.w.items()}
-            _, back = self.output(np.concatenate(states), following[:, now.start:now.stop].T.ravel(), slopes)
-            back, later = back.reshape(len(now), STREAMS, h), np.zeros_like(state)
+            _, back = self.output(np.concatenate(states), following[now.start:now.stop].ravel(), slopes)
+            back, later = back.reshape(len(now), streams, h), np.zeros_like(state)
+            given = np.empty((len(now), streams, 3 * h), np.float32)
             for t in reversed(range(len(now))):
-                before, token, keep, reset, new, turned = memory[t]
+                before, _, keep, reset, new, turned = memory[t]
                 d = back[t] + later
-                d_new = d * (1 - keep) * (1 - new ** 2)
-                d_keep = d * (before - new) * keep * (1 - keep)
-                d_reset = d_new * turned * reset * (1 - reset)
-                inner = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                given = np.concatenate([d_keep, d_reset, d_new], axis=1)
-                np.add.at(slopes["read"], token, given)
-                slopes["gate"] += given.sum(axis=0)
+                d_new = d * (1 - keep) * (1 - new * new)
+                given[t, :, :h] = d * (before - new) * keep * (1 - keep)
+                given[t, :, h:2 * h] = d_new * turned * reset * (1 - reset)
+                given[t, :, 2 * h:] = d_new
+                inner = given[t].copy()
+                inner[:, 2 * h:] *= reset
                 slopes["turn"] += before.T @ inner
                 later = d * keep + inner @ self.w["turn"].T
-            rate = 0.01 * min(1, 2 * (1 - update / (updates + 1)))
+            given, token = given.reshape(-1, 3 * h), lanes[now.start:now.stop].ravel()
+            order = np.argsort(token, kind="stable")
+            first = np.flatnonzero(np.diff(token[order], prepend=-1))
+            slopes["read"][token[order[first]]] = np.add.reduceat(given[order], first)
+            slopes["gate"] += given.sum(axis=0)
+            rate = 0.01 * min(1, 2 * (1 - done - (after - done) * update / (updates + 1)))
             for k, w in self.w.items():
-                slope = np.clip(slopes[k] / (len(now) * STREAMS), -1, 1)
+                slope = np.clip(slopes[k] / (len(now) * streams), -1, 1)
                 mean[k] += 0.1 * (slope - mean[k])
-                square[k] += 0.01 * (slope ** 2 - square[k])
+                square[k] += 0.01 * (slope * slope - square[k])
                 w += rate * (mean[k] / (1 - 0.9 ** update)) / (np.sqrt(square[k] / (1 - 0.99 ** update)) + 1e-6)
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
@@ -188,6 +209,66 @@ class Network:
         return out
 
 
+def train(network: Network, training: DataFrame, word: np.ndarray, tokens: int, text: str = "text") -> Network:
+    """Fit the network to all ``training`` documents, which hold ``tokens`` tokens; ``word``: hashes in its numbering."""
+    spark = training.sparkSession
+    by_word = np.argsort(word)
+    sorted_ = word[by_word]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", SCORE_BYTES):
+            found, _ = token_ids(batch.column("text"))
+            at = np.minimum(np.searchsorted(sorted_, found), len(sorted_) - 1)
+            ids = np.where(sorted_[at] == found, by_word[at], CLASSES * PER_CLASS).astype(np.int16)
+            rows = [ids[k:k + ROW_TOKENS].tobytes() for k in range(0, len(ids), ROW_TOKENS)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["ids"])
+
+    path = new_run_folder(spark, "numbered-words")
+    (training.select(F.col(text).cast("string").alias("text")).mapInArrow(number, "ids binary")
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
+    numbered = spark.read.parquet(path)
+    shares = max(1, round(tokens / SHARE_TOKENS))
+    rounds = min(ROUNDS, shares)
+    for k in range(rounds):
+        mine = numbered.where(F.pmod(F.xxhash64("place"), F.lit(rounds)) == k)
+        sent = spark.sparkContext.broadcast(network)
+        learnt = (mine.repartition(-(-shares // rounds))
+                  .mapInArrow(partial(_learn_share, sent, UPDATES // rounds, k / rounds, (k + 1) / rounds),
+                              "part int, place long, tokens long, weights binary")
+                  .groupBy("part").applyInArrow(_mean_weights, "part int, weights binary").collect())
+        if learnt:
+            flat = np.frombuffer(b"".join(bytes(r.weights) for r in sorted(learnt, key=lambda r: r.part)), np.float32)
+            cuts = np.cumsum([w.size for w in network.w.values()])[:-1]
+            network = Network({name: part.reshape(w.shape).copy()
+                               for (name, w), part in zip(network.w.items(), np.split(flat, cuts))})
+    return network
+
+
+def _learn_share(sent, updates: int, done: float, after: float,
+                 batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weights after one task's share of the numbered corpus, in parts."""
+    batches = list(batches)
+    if not sum(b.num_rows for b in batches):
+        return
+    rows = pa.Table.from_batches(batches).sort_by("place")  # rows arrive in any order
+    tokens = np.concatenate([np.frombuffer(r.as_buffer(), np.int16) for r in rows.column("ids")]).astype(np.int64)
+    network = Network({k: w.copy() for k, w in sent.value.w.items()})
+    network.learn(tokens, updates, done, after)
+    parts = np.array_split(np.concatenate([w.ravel() for w in network.w.values()]), WEIGHT_PARTS)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(range(len(parts)), pa.int32()), pa.array([rows.column("place")[0].as_py()] * len(parts), pa.int64()),
+         pa.array([len(tokens)] * len(parts), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
+        names=["part", "place", "tokens", "weights"])
+
+
+def _mean_weights(table: pa.Table) -> pa.Table:
+    table = table.sort_by("place")
+    total = sum(n.as_py() * np.frombuffer(w.as_buffer(), np.float32).astype(np.float64)
+                for n, w in zip(table.column("tokens"), table.column("weights")))
+    mean = (total / sum(table.column("tokens").to_pylist())).astype(np.float32)
+    return pa.table({"part": table.column("part")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+
 def language_scores(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document of ``docs``: key, n_tokens, n_known, train_tokens, base_score and score (both log10).
 
@@ -212,6 +293,7 @@ def language_scores(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
         order = np.append(order[:CLASSES * PER_CLASS - 1], np.flatnonzero(word == END)[:1])
     number = np.full(len(word), CLASSES * PER_CLASS)
     number[order] = np.arange(len(order))
+    own_words = word[order]
     by_word = np.argsort(word)
     word, count, number = word[by_word], count[by_word], number[by_word]
     own = np.zeros(CLASSES * PER_CLASS)
@@ -224,14 +306,9 @@ def language_scores(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
         return np.where(word[at] == tokens, at, -1) if len(word) else np.full(len(tokens), -1)
 
     network = Network.fresh(own, rest)
-    share = min(1.0, TRAINING_DOCS / max(1, training.count()))
-    sample = (training.where(F.length(text) <= TRAINING_CHARS)
-              .where(F.pmod(F.xxhash64(key, text), F.lit(1_000_000)) < int(share * 1_000_000))
-              .select(F.xxhash64(key, text).alias("place"), F.col(text).alias("text")).toArrow().sort_by("place"))
+    if all_:
+        network = train(network, training, own_words, all_, text)
     numbered = np.append(number, CLASSES * PER_CLASS)
-    if sample.num_rows:
-        tokens, _ = token_ids(sample.column("text").combine_chunks())
-        network.learn(numbered[look_up(tokens, word)])
     sent = spark.sparkContext.broadcast((network, word, count, numbered))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -148,6 +148,14 @@ def test_language_model_is_a_distribution_and_learns(spark):
     assert abs(np.exp(value).sum() - 1) < 1e-3
 
 
+@pytest.mark.parametrize("share", [language_model.SHARE_TOKENS, 20_000])
+def test_language_model_learns_from_long_documents_in_shares(spark, monkeypatch, share):
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", share)
+    docs = table(spark, ["a b c d e f g h " * 2000] * 6)
+    got = language_model.language_scores(docs, docs).collect()
+    assert len(got) == 6 and all(r.score > r.base_score / 2 for r in got)
+
+
 def test_token_counts_come_from_the_cache(spark, monkeypatch):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     cache, docs = new_run_folder(spark, "test-cache"), table(spark, ODD)
