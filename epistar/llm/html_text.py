@@ -4,8 +4,10 @@ Every element's source is hashed. Spark counts on how many pages of a host each
 occurs, and elements found on at least ``TEMPLATE_SHARE`` of the host's pages (and on
 ``TEMPLATE_PAGES``) are deleted with all they hold. Elements that are furniture by their
 tag, role or class (menus, headers, footers, sidebars, notices, adverts, forms, reader
-comments) are deleted on any page. What an ``article`` or ``main`` element holds is the
-text if there is one, and is never taken for a template; otherwise it is what is left.
+comments) are deleted on any page, but not for their name alone if they hold the page's
+article or its headline. If an ``article`` or ``main`` element is left, its text is the
+page's text; otherwise it is all that is left. Pages of a host with equal texts count once,
+so that a story found at many addresses is no template.
 
 Rows: null and empty pages have an empty text; broken markup ends where the page ends;
 equal pages are reported on each row; pages without host are not compared with each
@@ -39,12 +41,15 @@ HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?tru
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "object", "audio", "video"}
-#: Words in class, id and role that mark furniture.
+#: Whole names in class, id and role that mark furniture.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "recommended", "related", "replies", "search", "share",
-    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "comment-list", "comments-area", "cookie-banner", "related-posts", "share-buttons", "site-footer", "site-header",
+    "social-share"}
+COMMENT_NAMES = {"comment", "comments", "comment-list", "comments-area", "disqus", "replies"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
     "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -53,18 +58,28 @@ MAIN = {"article", "main"}
 
 
 def _is_furniture(tag: str, attributes: str, inside_main: bool) -> bool:
+    """Whether an element is furniture whatever it holds."""
     if tag in FURNITURE or tag == "header" and not inside_main:
         return True
-    if tag in {"html", "body", *MAIN} or not attributes:
-        return False
-    if HIDDEN.search(attributes):
-        return True
-    return any(w in FURNITURE_NAMES for m in NAMED.finditer(attributes)
-               for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
+    return tag not in {"html", "body", *MAIN} and bool(attributes and HIDDEN.search(attributes))
+
+
+def _names(attributes: str) -> set[str]:
+    return {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
 
 
 def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, int]]]:
-    """(blocks, elements): blocks of text with place and whether in the main part; spans of elements outside it."""
+    """(blocks, elements): blocks of text with place and whether in the main part; spans of elements."""
+    return _read(page, set())[:2]
+
+
+def _read(page: str, spared: set[int]) -> tuple[list, ...]:
+    """Blocks and elements without furniture, and what may save an element with a name of furniture.
+
+    These are the spans of such elements and of articles, and the places of the articles'
+    headlines. Elements that start at a place in ``spared`` are kept whatever their name.
+    """
+    named, articles, headlines, comments = [], [], [], 0
     blocks, elements, open_ = [], [], []
     number, text = Counter(), []
     dropped = inside = at = began = 0
@@ -75,12 +90,17 @@ def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, i
             blocks.append((began, inside > 0, words))
         text = []
 
-    def close(start, tag, furniture, end):
-        nonlocal dropped, inside
+    def close(start, tag, furniture, names, end):
+        nonlocal dropped, inside, comments
+        comments -= bool(names & COMMENT_NAMES)
+        if names:
+            named.append((start, end))
+        if tag == "main" or tag == "article" and not comments and not furniture:
+            articles.append((start, end))
         number[tag] -= 1
         dropped -= furniture
         inside -= tag in MAIN
-        if tag not in INLINE and not inside and tag not in MAIN and tag not in {"html", "body"}:
+        if tag not in INLINE and tag not in {"html", "body"}:
             elements.append((start, end))
 
     while found := TAG.search(page, at):
@@ -108,8 +128,15 @@ def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, i
         elif tag not in VOID and not (found[3] or found[6] or "").endswith("/"):
             if tag == "p" and open_ and open_[-1][1] == "p":
                 close(*open_.pop(), found.start())
-            furniture = _is_furniture(tag, found[3] or found[6] or "", inside > 0)
-            open_.append((found.start(), tag, furniture))
+            attributes = found[3] or found[6] or ""
+            names = _names(attributes) & FURNITURE_NAMES if attributes and tag not in {"html", "body", "main"} else set()
+            if tag == "article":
+                names &= COMMENT_NAMES
+            furniture = _is_furniture(tag, attributes, inside > 0) or bool(names) and found.start() not in spared
+            comments += bool(names & COMMENT_NAMES)
+            if tag == "h1" and inside and not comments:
+                headlines.append(found.start())
+            open_.append((found.start(), tag, furniture, names))
             number[tag] += 1
             dropped += furniture
             inside += tag in MAIN
@@ -119,7 +146,8 @@ def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, i
     close_block()
     while open_:
         close(*open_.pop(), len(page))
-    return blocks, elements
+    inner = [at for at in headlines if any(a < at < b for a, b in articles)]
+    return blocks, elements, named, articles, inner
 
 
 def _digest(source: str) -> int:
@@ -129,16 +157,15 @@ def _digest(source: str) -> int:
 def main_text(page: str, templates: set[int]) -> str:
     """The page's text blocks, joined by empty lines, without elements whose hash is in ``templates``."""
     blocks, elements = read_page(page)
-    if any(main for _, main, _ in blocks):
-        return "\n\n".join(words for _, main, words in blocks if main)
     cut = sorted(e for e in elements if templates and _digest(page[slice(*e)]) in templates)
     kept, k, reach = [], 0, 0
-    for place, _, words in blocks:
+    for place, main, words in blocks:
         while k < len(cut) and cut[k][0] <= place:
             reach, k = max(reach, cut[k][1]), k + 1
         if place >= reach:
-            kept.append(words)
-    return "\n\n".join(kept)
+            kept.append((main, words))
+    any_main = any(main for main, _ in kept)
+    return "\n\n".join(words for main, words in kept if main or not any_main)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -148,12 +175,18 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "html"):
-            found = [[0, *{_digest(p[slice(*e)]) for e in read_page(p)[1]}] for p in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["host", "hashes"])
-    counts = (pages.where("host != ''").mapInArrow(hashes, "host string, hashes array<long>")
+            found, texts = [], []
+            for p in batch.column("html").to_pylist():
+                blocks, elements = read_page(p)
+                any_main = any(main for _, main, _ in blocks)
+                texts.append(_digest("\n".join(words for _, main, words in blocks if main or not any_main)))
+                found.append([0, *{_digest(p[slice(*e)]) for e in elements}])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(texts, pa.int64()),
+                                              pa.array(found, pa.list_(pa.int64()))], names=["host", "text", "hashes"])
+    counts = (pages.where("host != ''").mapInArrow(hashes, "host string, text long, hashes array<long>")
+              .dropDuplicates(["host", "text"])
               .select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count())
-    totals = counts.where("hash = 0").select("host", F.col("count").alias("pages"))  # each page gives one 0
+    totals = counts.where("hash = 0").select("host", F.col("count").alias("pages"))  # each text gives one 0
     return (counts.where((F.col("hash") != 0) & (F.col("count") >= TEMPLATE_PAGES)).join(totals, "host")
             .where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
             .groupBy("host").agg(F.collect_list("hash").alias("templates")))

@@ -187,6 +187,20 @@ def test_page_text_leaves_out_furniture_and_site_templates(spark):
     assert got["http://h.example/m"] == "In\n\na b" and got[None] == "" and len(got) == 11
 
 
+def test_page_text_leaves_out_what_recurs_inside_articles(spark):
+    page = lambda i: f"<article><h1>Story {i}</h1><div>Read our other stories</div><p>Text {i}</p></article>"
+    pages = spark.createDataFrame([(f"http://h.example/{i}", page(i)) for i in range(8)]
+                                  + [(f"http://copies.example/{i}", page(1)) for i in range(8)], "url string, html string")
+    got = {r.row.url: r.text for r in html_text.extract(pages).collect()}
+    assert got["http://h.example/3"] == "Story 3\n\nText 3"
+    assert got["http://copies.example/3"] == "Story 1\n\nRead our other stories\n\nText 1"
+
+
+def test_comment_articles_are_not_the_main_part():
+    # Made-up reader comment.
+    assert html_text.main_text("<div>Long story</div><article class='comment'>I agree</article>", set()) == "Long story"
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, rows, tmp_path):
     docs = table(spark, ODD + [prose(i, 50) for i in range(20)]).withColumn("key", F.lit("clash"))
