@@ -65,12 +65,21 @@ def _is_furniture(tag: str, attributes: str, inside_main: bool) -> bool:
 
 
 def _names(attributes: str) -> set[str]:
-    return {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+    return {w for m in NAMED.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
 
 
 def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, int]]]:
     """(blocks, elements): blocks of text with place and whether in the main part; spans of elements."""
-    return _read(page, set())[:2]
+    blocks, elements, named, articles, headlines = _read(page, set())
+    holding = lambda places: {start for start, end in named if any(start < at < end for at in places)}
+    if spared := holding(headlines):
+        blocks, elements, *_ = _read(page, spared)
+    if articles and (more := holding([max(articles, key=lambda a: a[1] - a[0])[0]]) - spared):
+        size = lambda found, main: sum(len(words) for _, inside, words in found if inside or not main)
+        again = _read(page, spared | more)
+        if size(again[0], True) > size(blocks, False):  # else the article is a teaser beside the text
+            blocks, elements = again[:2]
+    return blocks, elements
 
 
 def _read(page: str, spared: set[int]) -> tuple[list, ...]:

@@ -201,6 +201,15 @@ def test_comment_articles_are_not_the_main_part():
     assert html_text.main_text("<div>Long story</div><article class='comment'>I agree</article>", set()) == "Long story"
 
 
+def test_furniture_names_do_not_delete_the_article():
+    text = lambda page: html_text.main_text(page, set())
+    story = "<article><div class='entry-header'><h1>Head</h1></div><p>Story <span class='ad'>buy</span> goes on</article>"
+    for name in ("layout has-sidebar", "sidebar"):
+        assert text(f"<div class='{name}'>{story}</div>") == "Head\n\nStory goes on"
+    assert text("<article><div class='header'><h1>Head</h1></div><p>Story</article>") == "Head\n\nStory"
+    assert text("<p>A story in plain elements</p><div class='related'><article>Teaser</article></div>") == "A story in plain elements"
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_pipeline_stages_accept_odd_and_empty_tables(spark, rows, tmp_path):
     docs = table(spark, ODD + [prose(i, 50) for i in range(20)]).withColumn("key", F.lit("clash"))
