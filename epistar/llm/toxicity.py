@@ -7,8 +7,9 @@ two-state chain (toxic, other) is trained on these tokens. Its forward-backward
 marginals give the toxic spans, and a logistic curve over the expected number of
 toxic tokens and the document's length gives the score.
 
-Training reads at most about ``TRAINING_DOCS`` labelled documents of at most
-``TRAINING_CHARS`` characters; scoring reads every text whole.
+Training reads whole labelled documents, about ``TRAINING_DOCS`` and ``TRAINING_CHARS``
+characters at most. Toxic and clean ones are drawn separately, so that a rare label has up
+to ``LEAST_SHARE`` of the sample; scoring reads every text whole.
 
 Rows: null and empty texts have no spans and get the score of a text without toxic
 tokens; equal texts get equal scores; an empty table gives an empty result; with
@@ -23,14 +24,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epistar.llm.words import ALPHANUMERIC, find_words, hash_words, pieces, text_bytes
 
 TRAINING_DOCS = 4_000
-TRAINING_CHARS = 6_000
+TRAINING_CHARS = 32_000_000
+#: Part of the sample that toxic and clean documents have at least, if there are as many.
+LEAST_SHARE = 0.1
+#: The chain is fitted to stretches of so many tokens, as its passes take a step for each.
+STRETCH = 1000
 #: Toxic and clean labelled documents needed of each; with fewer, nothing is scored toxic.
 LEAST_LABELS = 5
 #: A document counts as toxic from this score on.
@@ -160,11 +165,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, epochs: int = 25, rate: float = 0.5)
         for_curve[:] = True
     for_chain = ~for_curve if not for_curve.all() else for_curve
     mine, lengths = features[for_chain[doc]], np.diff(bounds)[for_chain]
-    limits = np.concatenate([[0], np.cumsum(lengths)])
     renumbered = np.repeat(np.arange(len(lengths)), lengths)
+    rank = np.arange(len(mine)) - (np.cumsum(lengths) - lengths)[renumbered]
+    limits = np.append(np.flatnonzero(rank % STRETCH == 0), len(mine))
     label = _mark(mine, renumbered, toxic[for_chain]).astype(float)
     previous = np.concatenate([[0.0], label[:-1]])
-    previous[limits[:-1][lengths > 0]] = 0
+    previous[limits[:-1]] = 0
     seen = np.array([(previous * label).sum(), ((1 - previous) * label).sum(), (previous * (1 - label)).sum()])
     squares, move_squares = np.full(len(chain.weights), 1e-6), np.full(3, 1e-6)
     for _ in range(epochs):
@@ -195,11 +201,19 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit the chain to a fixed sample of the labelled documents."""
     labels = labels.where(F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(
         F.max(label).alias("toxic"))
-    share = min(1.0, TRAINING_DOCS / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = (docs.select(F.col(key).alias("key"), F.substring(F.col(text), 1, TRAINING_CHARS + 1).alias("text"))
-            .where(F.length("text") <= TRAINING_CHARS)
-            .join(F.broadcast(chosen), "key").select("key", "text", "toxic"))
+    bad = F.col("toxic") > 0
+    amounts = {r.bad: r["count"] for r in labels.groupBy(bad.alias("bad")).count().collect()}
+    # A label's part of the sample is its part of all labels, or LEAST_SHARE.
+    share = {b: min(1.0, TRAINING_DOCS * max(1 / sum(amounts.values()), LEAST_SHARE / n)) for b, n in amounts.items()}
+    limit = F.when(bad, share.get(True, 0.0)).otherwise(share.get(False, 0.0)) * (1 << 40)
+    chosen = labels.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < limit)
+    drawn = Window.partitionBy(bad).orderBy(F.xxhash64("key", "text"))
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+            .where("text IS NOT NULL").join(F.broadcast(chosen), "key")
+            .withColumns({"chars": F.sum(F.length("text")).over(drawn.rowsBetween(Window.unboundedPreceding, 0)),
+                          "nth": F.row_number().over(drawn)})
+            .where((F.col("chars") <= TRAINING_CHARS // 2) | (F.col("nth") <= LEAST_LABELS))
+            .select("key", "text", "toxic"))
     # The bounded sample is fitted in one task, so that the driver holds the weights but no texts.
     fitted = rows.repartition(1).mapInArrow(_fit_rows, "chain binary").first()
     return pickle.loads(fitted.chain) if fitted else fit(pa.array([], pa.string()), np.zeros(0, bool))

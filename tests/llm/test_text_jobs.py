@@ -137,6 +137,17 @@ def test_toxic_words_are_learnt(spark):
     assert spans == ["bonehead", "bonehead"] and got[400].score == got[401].score < 0.3
 
 
+@pytest.mark.parametrize("n, toxic, words", [(2400, 20, 40), (60, 15, 1800)])
+def test_rare_toxic_labels_and_long_documents_are_learnt(spark, monkeypatch, n, toxic, words):
+    monkeypatch.setattr(toxicity, "TRAINING_DOCS", 240)
+    # Made-up insult in otherwise random text.
+    texts = [prose(i, words) + (" bonehead" * 3 if i % (n // toxic) == 0 else "") for i in range(n)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % (n // toxic) == 0)) for i in range(n)], "doc_id long, toxic int")
+    got = {r.row.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert all((got[i] >= toxicity.THRESHOLD) == (i % (n // toxic) == 0) for i in range(n))
+
+
 def test_language_model_is_a_distribution_and_learns(spark):
     docs = table(spark, ["a b c d e f g h " * 12] * 150 + ODD[:5] + ["unseen words"])
     got = {r.key: r for r in language_model.language_scores(docs, docs.where("doc_id < 150")).collect()}
