@@ -38,7 +38,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep documents that repeat no benchmark passage of ten words or more."""
     digest = F.sha2(F.col("text").cast("binary"), 256)
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.contamination(docs.select(digest.alias("digest"), "text"), items, key="digest")
+    # A shorter item may be a common phrase that says nothing about the benchmark.
+    found = decontamination.contamination(docs.select(digest.alias("digest"), "text"), items, key="digest",
+                                          least=decontamination.WINDOW)
     hit = found.where(F.size("matches") > 0).select(F.col("key").alias("_digest")).distinct()
     return docs.join(hit, digest == F.col("_digest"), "left_anti")
 

@@ -218,10 +218,10 @@ def covered_words(matches) -> F.Column:
         lambda a: a["n"].cast("long"))
 
 
-def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", slack: int = 0) -> DataFrame:
-    """Index ``docs`` and return each document's matches with the phrases of ``items``."""
+def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", slack: int = 0, least: int = 1) -> DataFrame:
+    """Index ``docs`` and return each document's matches with the phrases of ``items`` of ``least`` words or more."""
     index = build_index(docs, new_run_folder(docs.sparkSession, "phrase-index"), key)
-    return search(index, item_phrases(items), slack)
+    return search(index, item_phrases(items).where(F.size("words") >= least), slack)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,14 @@ def test_phrases_are_found_exactly_and_nearby(spark):
     assert any(m[0] == "i" for m in hits(1)[1])
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    item = prose(2, 12)
+    spark.createDataFrame([("long", item), ("short", "of the")], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, ["one of the many", f"before {item} after", "of the " * 9])
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {0, 2}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     texts = []
     for i in range(60):
