@@ -5,7 +5,8 @@ percentage. Equal sets are one node of the graph from the start.
 
 To spread the search, each set gives ``RUNS`` hashes of short runs of its shingles. Sets
 with a common run form candidate groups; two sets of 80 percent similarity have none
-with a probability below one in 50,000, at 85 percent below one in 10**8. Whole groups are packed
+with a probability of up to one in 4,900, at 85 percent up to one in 10**7, highest for
+sets of about 35 shingles. Whole groups are packed
 into bins, and a signature tree finds each bin's links exactly. A group larger than a bin is cut into blocks
 that share some members; what that leaves outside the group's main component is then
 compared with every block, so no link between components is lost.
