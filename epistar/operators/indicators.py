@@ -24,6 +24,26 @@ def uniform_area(text: Column) -> Column:
     return F.regexp_replace(uniform(text), r"^KAB\.", "KABUPATEN")
 
 
+def carried_names(rows: DataFrame) -> DataFrame:
+    """(area_code, area_name): the uniform name that most of an area's rows carry.
+
+    ``rows`` holds indicator, id, area_code and the uniform area_name. Of equally
+    frequent names the smallest counts.
+    """
+    carried = (rows.where(F.col("area_name").isNotNull()).groupBy("area_code", "area_name")
+               .agg(F.count_distinct("indicator", "id").alias("n")))
+    return carried.groupBy("area_code").agg(
+        F.min_by("area_name", F.struct(-F.col("n"), "area_name")).alias("area_name"))
+
+
+def area_names(feeds, specs=ALL_FEEDS) -> DataFrame:
+    """The one uniform name of every area that has a name in any feed."""
+    return carried_names(reduce(DataFrame.unionByName, [
+        feeds[s.table].where(F.col("area_code").isNotNull()).select(
+            F.lit(s.table).alias("indicator"), "id", "area_code", uniform_area(F.col("area_name")).alias("area_name"))
+        for s in specs]))
+
+
 def indicator_table(feeds, years=(2010, 2025), specs=ALL_FEEDS) -> DataFrame:
     """One row per feed, area, year and category with a positive count.
 
@@ -45,9 +65,6 @@ def indicator_table(feeds, years=(2010, 2025), specs=ALL_FEEDS) -> DataFrame:
     values = (rows.where(F.col("known") & F.col("year").between(*years))
               .groupBy("indicator", "area_code", "year", "category")
               .agg(F.max_by("value", "id").alias("value")).where(F.col("value") > 0))
-    carried = (rows.where(F.col("area_name").isNotNull()).groupBy("area_code", "area_name")
-               .agg(F.count_distinct("indicator", "id").alias("n")))
-    names = carried.groupBy("area_code").agg(F.min_by("area_name", F.struct(-F.col("n"), "area_name"))
-                                             .alias("area_name"))
+    names = carried_names(rows)
     return values.join(names, "area_code", "left").select(
         "indicator", "area_code", "area_name", "year", "category", "value")

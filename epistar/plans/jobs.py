@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import max_key
-from ..operators import (cleaning, dimensions, facts, indicators, insights, marts, monitoring, planning,
-                         quality)
-from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DISEASES, load_feeds
+from ..operators import (cleaning, dimensions, estimates, facts, indicators, insights, marts, monitoring, name_matching,
+                         planning, quality, stable_rates)
+from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DEATHS, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
 from .model import Warehouse
 from .warehouse import MARTS, Stopped, WarehouseLoad, together
@@ -172,6 +172,16 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace(cleaning.quarantined(judged), STAGING, "tb_cases_quarantine")
 
 
+def repair_area_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the nine feeds with area codes found by name; what was found for each row without one."""
+    wh = _wh(spark, folder)
+    store = _store(spark, "repaired")
+    found = store.replace(name_matching.found_codes(wh.feeds, wh.areas), STAGING, "found_codes")
+    together({t: (lambda t=t: store.replace(name_matching.with_found_codes(wh.feeds[t], t, found), RAW, t))
+              for t in wh.feeds})
+    return found
+
+
 # Marts ---------------------------------------------------------------------
 
 def _write_mart(spark, df: DataFrame, name: str) -> DataFrame:
@@ -382,6 +392,20 @@ def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "indicators").replace(table, ANALYTICS, "indicator_table")
 
 
+def missing_count_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.missing_counts(indicator_table(spark, folder))
+
+
+def cases_by_sex_and_age(spark: SparkSession, folder: str) -> DataFrame:
+    table = indicator_table(spark, folder)
+    return estimates.cases_by_sex_and_age(table, estimates.missing_counts(table))
+
+
+def stable_death_rates(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = load_feeds(spark, folder, (DEATHS, CASE_TOTALS))
+    return stable_rates.stable_death_rates(feeds[DEATHS.table], feeds[CASE_TOTALS.table])
+
+
 # Planning ----------------------------------------------------------------------
 
 def case_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ class Warehouse:
         self._built: dict[tuple, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Warehouse":
+    def from_folder(cls, spark: SparkSession, folder: str, fmt: str | None = None) -> "Warehouse":
         return cls(load_feeds(spark, folder, ALL_FEEDS, fmt), spark)
 
     @property

@@ -70,6 +70,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` that a write has completed, by name."""
+    fs, p = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(p) or [])
+
+
 class Store:
     """Tables of one warehouse under ``root``: ``root/<layer>/<table>``."""
 

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.feeds import ALL_FEEDS, FeedSpec, bind_by_position, stored_schema
+from ..sources.feeds import ALL_FEEDS, CSV_OPTIONS, FeedSpec, bind_by_position, stored_schema
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,8 +47,7 @@ def feed_stream(spark: SparkSession, landing: str, spec: FeedSpec,
     Files whose columns are named differently from each other are rejected.
     """
     if fmt == "csv":
-        reader = (spark.readStream.schema(spec.schema).option("header", True)
-                  .option("mode", "FAILFAST").option("enforceSchema", True))
+        reader = spark.readStream.schema(spec.schema).options(**CSV_OPTIONS)
     else:
         reader = spark.readStream.schema(stored_schema(spark, landing))
     if max_files_per_trigger:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root, make_feeds
 from epistar.operators import cleaning, facts, marts
+from epistar.plans import jobs
 from epistar.plans.warehouse import WarehouseLoad
 from epistar.sources.feeds import ALL_FEEDS, CASES, load_feeds, read_feed
 from epistar.sources.tables import STAGING
@@ -78,6 +79,23 @@ def test_csv_delivery_is_found(spark):
     assert load_feeds(spark, deliver(feeds, "true", "csv"))["tb_cases"].collect() == feeds["tb_cases"].collect()
 
 
+def test_reports_are_equal_from_csv_and_parquet(spark):
+    name = 'KOTA "X",\nline'  # made-up name with quotes and a line break
+    feeds = make_feeds(spark, {"tb_cases": [("1", name, 2019, "LAKI-LAKI", 800), ("2", "", 2019, "LAKI-LAKI", 900)],
+                               "tb_cured": [("1", name, 2019, "LAKI-LAKI", 700)]})
+    out = folder()
+    for table, df in feeds.items():
+        df.write.parquet(f"{out}/parquet/{table}.parquet")
+        df.write.option("header", True).option("escape", '"').csv(f"{out}/csv/{table}.csv")
+    for job in (jobs.flagship_top_areas, jobs.overview, jobs.area_summary, jobs.check_completeness):
+        got = [sorted(map(tuple, job(spark, f"{out}/{fmt}").collect()), key=repr) for fmt in ("csv", "parquet")]
+        assert got[0] == got[1] != []
+    rows = feed_stream(spark, f"{out}/csv/tb_cases.csv", CASES, fmt="csv")
+    rows.writeStream.format("parquet").option("checkpointLocation", f"{out}/progress").trigger(
+        availableNow=True).start(f"{out}/streamed").awaitTermination()
+    assert {r.area_name for r in spark.read.parquet(f"{out}/streamed").collect()} == {name, ""}
+
+
 def test_clean_case_feed_is_a_feed(spark):
     feeds = make_feeds(spark, {"tb_cases": [("1", "A", 2020, "LAKI-LAKI", 5), ("1", "A", 2020, "L", 7),
                                             ("1", "A", 2020, "LAKI-LAKI", 9)]})
