@@ -2,8 +2,9 @@
 
 Each five-word shingle is hashed once. The hash's top bits name one of ``BINS`` bins,
 and each bin keeps its smallest hash. An empty bin borrows from a full one chosen by
-a hash of the empty bin's own number, the same for every document. Of each bin only
-the low four bits are kept, packed as one hexadecimal digit; ``likeness`` corrects for
+a hash of the empty bin's own number, the same for every document. A borrowed hash is
+hashed anew with that number, so bins that borrow from one another don't agree or differ
+all at once, however few shingles a text has. Of each bin only the low four bits are kept, packed as one hexadecimal digit; ``likeness`` corrects for
 the sixteenth of unequal bins whose digits agree by chance.
 
 Rows: null and text without words have an empty fingerprint, which is like itself
@@ -48,8 +49,8 @@ def _fill(bins: Column) -> Column:
     probe = lambda b, i, k: value(F.get(b, F.pmod(F.xxhash64(i, F.lit(k)), F.lit(BINS)).cast("int")))
     any_full = lambda full, i: F.array_min(F.transform(full, lambda x: F.struct(F.xxhash64(x, i), x.alias("x"))))["x"]
     return let(F.struct(bins.alias("all"), F.filter(bins, lambda x: value(x).isNotNull()).alias("full")),
-               lambda b: F.transform(b["all"], lambda x, i: F.coalesce(
-                   value(x), *(probe(b["all"], i, k) for k in range(PROBES)), any_full(b["full"], i))))
+               lambda b: F.transform(b["all"], lambda x, i: F.coalesce(value(x), F.xxhash64(F.coalesce(
+                   *(probe(b["all"], i, k) for k in range(PROBES)), any_full(b["full"], i)), i))))
 
 
 def fingerprint(text: Column) -> Column:

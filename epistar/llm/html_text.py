@@ -36,11 +36,14 @@ SHARES = 32
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>"""
                  r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 #: Elements whose content is text up to their end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 FURNITURE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "object", "audio", "video"}
+#: Furniture that some sites put around a whole page or article.
+WRAPPERS = {"form", "aside", "header", "dialog"}
 #: Whole names in class, id and role that mark furniture.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -57,11 +60,13 @@ INLINE = {
 MAIN = {"article", "main"}
 
 
-def _is_furniture(tag: str, attributes: str, inside_main: bool) -> bool:
-    """Whether an element is furniture whatever it holds."""
-    if tag in FURNITURE or tag == "header" and not inside_main:
-        return True
-    return tag not in {"html", "body", *MAIN} and bool(attributes and HIDDEN.search(attributes))
+def _is_hidden(attributes: str) -> bool:
+    """Whether the element's own attributes hide it; values such as titles may hold any words."""
+    if "hidden" not in (lower := attributes.lower()) and "none" not in lower:
+        return False
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+    return ("hidden" in found or found.get("aria-hidden", "").lower() == "true"
+            or bool(UNSEEN.search(found.get("style", ""))))
 
 
 def _names(attributes: str) -> set[str]:
@@ -72,10 +77,15 @@ def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, i
     """(blocks, elements): blocks of text with place and whether in the main part; spans of elements."""
     blocks, elements, named, articles, headlines = _read(page, set())
     holding = lambda places: {start for start, end in named if any(start < at < end for at in places)}
+    size = lambda found, main: sum(len(words) for _, inside, words in found if inside or not main)
     if spared := holding(headlines):
         blocks, elements, *_ = _read(page, spared)
+    around = {start for start, end in named if page[start + 1:start + 5].lower() == "form" and 2 * (end - start) > len(page)}
+    if around - spared:  # a form around the page, as some web frameworks write it
+        again = _read(page, spared | around)
+        if size(again[0], False) > 2 * size(blocks, False):
+            spared, blocks, elements = spared | around, *again[:2]
     if articles and (more := holding([max(articles, key=lambda a: a[1] - a[0])[0]]) - spared):
-        size = lambda found, main: sum(len(words) for _, inside, words in found if inside or not main)
         again = _read(page, spared | more)
         if size(again[0], True) > size(blocks, False):  # else the article is a teaser beside the text
             blocks, elements = again[:2]
@@ -85,7 +95,7 @@ def read_page(page: str) -> tuple[list[tuple[int, bool, str]], list[tuple[int, i
 def _read(page: str, spared: set[int]) -> tuple[list, ...]:
     """Blocks and elements without furniture, and what may save an element with a name of furniture.
 
-    These are the spans of such elements and of articles, and the places of the articles'
+    These are the spans of such elements, or of wrappers, and of articles, and the places of the articles'
     headlines. Elements that start at a place in ``spared`` are kept whatever their name.
     """
     named, articles, headlines, comments = [], [], [], 0
@@ -99,10 +109,10 @@ def _read(page: str, spared: set[int]) -> tuple[list, ...]:
             blocks.append((began, inside > 0, words))
         text = []
 
-    def close(start, tag, furniture, names, end):
+    def close(start, tag, furniture, names, wrapper, end):
         nonlocal dropped, inside, comments
         comments -= bool(names & COMMENT_NAMES)
-        if names:
+        if names or wrapper:
             named.append((start, end))
         if tag == "main" or tag == "article" and not comments and not furniture:
             articles.append((start, end))
@@ -141,11 +151,14 @@ def _read(page: str, spared: set[int]) -> tuple[list, ...]:
             names = _names(attributes) & FURNITURE_NAMES if attributes and tag not in {"html", "body", "main"} else set()
             if tag == "article":
                 names &= COMMENT_NAMES
-            furniture = _is_furniture(tag, attributes, inside > 0) or bool(names) and found.start() not in spared
+            by_tag = tag in FURNITURE or tag == "header" and not inside
+            wrapper = by_tag and tag in WRAPPERS
+            hidden = tag not in {"html", "body", *MAIN} and bool(attributes) and _is_hidden(attributes)
+            furniture = hidden or by_tag and not wrapper or (wrapper or bool(names)) and found.start() not in spared
             comments += bool(names & COMMENT_NAMES)
             if tag == "h1" and inside and not comments:
                 headlines.append(found.start())
-            open_.append((found.start(), tag, furniture, names))
+            open_.append((found.start(), tag, furniture, names, wrapper))
             number[tag] += 1
             dropped += furniture
             inside += tag in MAIN

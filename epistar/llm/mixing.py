@@ -111,10 +111,15 @@ def allot(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPEATS
                 at / F.col("target"), F.col("segments"), F.col("weight"))).alias("positions")))
 
 
-def mix(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPEATS, **columns: str) -> DataFrame:
-    """The training order: each taken document once per repeat, range-sorted by position."""
-    return (allot(docs, curriculum, max_repeats, **columns)
-            .select("row", F.explode("positions").alias("position")).orderBy("position").select("row.*"))
+def mix(docs: DataFrame, curriculum=CURRICULUM, max_repeats: int = MAX_REPEATS, position: str | None = None,
+        **columns: str) -> DataFrame:
+    """The training order: each taken document once per repeat, range-sorted by position.
+
+    Files keep no order, so a table that is stored needs the position in a column, named ``position``.
+    """
+    ordered = (allot(docs, curriculum, max_repeats, **columns)
+               .select("row", F.explode("positions").alias("position")).orderBy("position"))
+    return ordered.select("row.*", *([F.col("position").alias(position)] if position else []))
 
 
 def mixture_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,10 +154,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         shingles, bounds = shingle_sets(batch.column("text"), words)
+        # Rows that share a key come with it; one of them may have no shingles.
+        full = pa.array(np.diff(bounds) > 0)
         data = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
             None, pa.py_buffer((bounds * 8).astype(np.int64)), pa.py_buffer(shingles)]).cast(pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("bins"), pa.array(set_ids(shingles, bounds)), data],
-                                         names=["bins", "node", "shingles"])
+                                         names=["bins", "node", "shingles"]).filter(full)
 
 
 def _link_bin(percent: int, table: pa.Table) -> pa.Table:
