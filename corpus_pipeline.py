@@ -9,13 +9,19 @@ empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.llm import decontamination, mixing, near_duplicates, personal_data, toxicity
 from epistar.sources.tables import new_run_folder
 
 
+#: Column of the last stage's result that gives the training order; a column of this name is replaced.
+POSITION = "training_position"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose toxicity score stays below the threshold."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -26,12 +32,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows without an id are kept; of rows that share an id, one stays.
+    Rows are told apart by id and text, so different texts that share an id are judged each on
+    its own, and of equal rows one stays. Rows without an id come after all others.
     """
-    linked = near_duplicates.near_duplicate_components(docs)
-    others = linked.where(F.col("key") != F.col("component_id")).select(F.col("key").alias("doc_id")).distinct()
-    known = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), "text")
+    linked = near_duplicates.near_duplicate_components(rows, key="key")
+    same = reduce(Column.__and__, [F.col(f"key.{c}").eqNullSafe(F.col(f"component_id.{c}")) for c in ("doc_id", "digest")])
+    others = linked.where(~same).select("key").distinct()
+    return rows.select("row", "key").join(others, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,22 +50,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     # A shorter item may be a common phrase that says nothing about the benchmark.
     found = decontamination.contamination(docs.select(digest.alias("digest"), "text"), items, key="digest",
                                           least=decontamination.WINDOW)
-    hit = found.where(F.size("matches") > 0).select(F.col("key").alias("_digest")).distinct()
-    return docs.join(hit, digest == F.col("_digest"), "left_anti")
+    hit = found.where(F.size("matches") > 0).select(F.col("key").alias("digest")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), digest.alias("digest"))
+    return rows.join(hit, "digest", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
     found = personal_data.personal_spans(docs)
     text = personal_data.redact(F.col("row.text"), F.col("spans"))
-    clean = found.select("row.*", text.alias("_clean"))
-    changed = {"text": F.col("_clean")} | ({"n_chars": F.length("_clean").cast("long")} if "n_chars" in docs.columns else {})
-    return clean.withColumns(changed).select(*docs.columns)
+    clean = found.select("row", text.alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each source by its weight and put the documents in training order."""
-    return mixing.mix(docs)
+    """Take each source by its weight; ``POSITION`` holds each document's place in training."""
+    return mixing.mix(docs.drop(POSITION), position=POSITION)
 
 
 STAGES = [
@@ -69,10 +79,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents; the result is in training order."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     base = new_run_folder(spark, "corpus")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{base}/{k}")
         docs = spark.read.parquet(f"{base}/{k}")
-    return docs
+    return docs.orderBy(POSITION).drop(POSITION)
