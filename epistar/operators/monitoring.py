@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import pct, round_half_away
-from .insights import seasonal_month
+from .insights import care_cascade_by_year, seasonal_month
 from .ranking import group_extremes
 
 
@@ -203,3 +203,27 @@ def case_totals_history(totals: DataFrame) -> DataFrame:
     m = _previous_year(clean, {"prev_total": "total"})
     return m.select("area_code", "year", "total", "prev_total",
                     pct(F.col("total") - F.col("prev_total"), "prev_total").alias("growth"))
+
+
+def filtered_overview(area_mart: DataFrame, fact: DataFrame, adult: DataFrame, dim_area: DataFrame,
+                      year: int | None = None, province_code: str | None = None) -> DataFrame:
+    """Every analysis of an area and year in one row, for all of them or a chosen year or province.
+
+    The filters only choose rows: shares and ranks refer to all areas of the year, and
+    growth to the year before, even if it is left out.
+    """
+    key = ["area_code", "year"]
+    totals = area_mart.groupBy("year").agg(F.sum("cases").alias("year_cases"))  # one row a year
+    share = round_half_away("cases", "year_cases", scale=6)
+    rows = (area_mart.join(F.broadcast(totals), "year").withColumn("case_share", share)
+            .join(dim_area.select("area_code", "province_code"), "area_code"))
+    for found, columns in ((growth_hotspots(area_mart), ["growth", "rank_change"]), (adherence_gaps(adult), ["gap", "gap_rate"]),
+                           (risk_alerts(area_mart), ["alert"]),
+                           (care_cascade_by_year(fact).withColumnRenamed("status", "care_status"), ["care_status"])):
+        rows = rows.join(found.select(*key, *columns), key, "left")
+    if year is not None:
+        rows = rows.where(F.col("year") == year)
+    if province_code is not None:
+        rows = rows.where(F.col("province_code") == province_code)
+    return rows.select("province_code", "area_code", "area_name", "year", "cases", "case_share", "rank_by_cases", "cure_rate",
+                       "death_rate", "growth", "rank_change", "gap", "gap_rate", "alert", "care_status")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import max_key
-from ..operators import (cleaning, dimensions, estimates, facts, indicators, insights, marts, monitoring, name_matching,
-                         planning, quality, stable_rates)
+from ..operators import (cleaning, column_rules, dimensions, estimates, facts, indicators, insights, marts, monitoring,
+                         name_matching, planning, quality, stable_rates)
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DEATHS, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
 from .model import Warehouse
@@ -293,6 +293,10 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_profile(load_feeds(spark, folder))
 
 
+def feed_column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return column_rules.column_rules(load_feeds(spark, folder))
+
+
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_coverage(load_feeds(spark, folder))
 
@@ -387,6 +391,14 @@ def top_areas_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.top_areas_by_province(wh.area_summary(), wh.areas)
 
 
+def year_filtered_overview(spark: SparkSession, folder: str, year: int | None = None,
+                           province_code: str | None = None) -> DataFrame:
+    """All analyses of each area and year; ``year`` and ``province_code`` choose rows."""
+    wh = _wh(spark, folder)
+    mart = _write_mart(spark, wh.area_summary(), "area_summary")
+    return monitoring.filtered_overview(mart, wh.fact(), wh.fact_adult(), wh.areas, year, province_code)
+
+
 def indicator_table(spark: SparkSession, folder: str) -> DataFrame:
     table = indicators.indicator_table(load_feeds(spark, folder))
     return _store(spark, "indicators").replace(table, ANALYTICS, "indicator_table")

@@ -1,10 +1,12 @@
 """Streaming jobs over invented arrival files, across restarts."""
 
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from epistar.sources.feeds import CASES, SUSPECTS
+from epistar.streaming.burden_alerts import alerts, run_burden_alerts
 from epistar.streaming.area_totals import area_totals, current_totals, run_area_totals
 from epistar.streaming.ingest import ingest_feeds, ingest_summary
 
@@ -52,3 +54,35 @@ def test_ingest_is_exactly_once_across_restarts(spark):
     assert sorted(r.id for r in raw.collect()) == [1, 2, 3, 4]
     s = ingest_summary(spark, f"{root}/raw", (SUSPECTS,)).first()
     assert (s.table_name, s.rows, s.count_total) == ("tb_suspects", 4, 100)
+
+
+def expected_alerts(rows):
+    """Alerts by hand: rows in order of id, each id once."""
+    now, standing, out = {}, {}, {}
+    for rid, code, year, sex, cases in sorted(set(rows), key=lambda r: r[0]):
+        if code is None or sex not in (M, W):
+            continue
+        now[code, year, sex] = max(cases or 0, 0)
+        total = sum(now.get((code, year, s), 0) for s in (M, W))
+        if total > 3000 and (code, year) not in standing:
+            standing[code, year] = code, year, rid
+            out[standing[code, year]] = [total, None]
+        elif total <= 3000 and (code, year) in standing:
+            out[standing.pop((code, year))][1] = rid
+    return {(*k, *v) for k, v in out.items()}
+
+
+def test_alerts_are_raised_once_and_withdrawn(spark):
+    # Made-up corrections that carry areas over the limit and back.
+    r = random.Random(12)
+    rows = [(i, r.choice(["1", "2", None]), 2019, r.choice([M, W, "L"]), r.choice([None, 0, -5, 1500, 1501, 3000, 4000]))
+            for i in range(120)]
+    for cuts in ([120], [30, 31, 90, 120]):
+        root = tempfile.mkdtemp(prefix="epistar-alerts-")
+        start = 0
+        for cut in cuts:
+            case_rows(spark, rows[start:cut] + rows[max(0, start - 5):start]).repartition(2).write.mode("append").parquet(f"{root}/in")
+            run_burden_alerts(spark, f"{root}/in", f"{root}/events", f"{root}/progress", partitions=3)
+            start = cut
+        got = [tuple(x) for x in alerts(spark, f"{root}/events").collect()]
+        assert set(got) == expected_alerts(rows) and len(got) == len(set(got)) > 3
