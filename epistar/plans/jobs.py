@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import agreeing_forecasts as forecasts
 from ..operators.keys import max_key
 from ..operators import (cleaning, column_rules, dimensions, estimates, facts, indicators, insights, marts, monitoring,
                          name_matching, planning, quality, stable_rates)
@@ -424,6 +425,12 @@ def case_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return planning.case_forecast(load_feeds(spark, folder, (CASE_TOTALS,))[CASE_TOTALS.table])
 
 
+def agreeing_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    table = indicator_table(spark, folder)
+    totals = forecasts.complete_totals(table, estimates.missing_counts(table), _wh(spark, folder).areas)
+    return forecasts.agreeing_forecasts(reliable_checkpoint(totals))
+
+
 def risk_groups(spark: SparkSession, folder: str) -> DataFrame:
     profiles = planning.area_profiles(_wh(spark, folder).area_summary())
     return planning.risk_groups(_write_mart(spark, profiles, "area_profiles"))
