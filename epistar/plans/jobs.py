@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import agreeing_forecasts as forecasts
 from ..operators.keys import max_key
 from ..operators import (cleaning, column_rules, dimensions, estimates, facts, indicators, insights, marts, monitoring,
-                         name_matching, planning, quality, stable_rates)
+                         name_matching, planning, quality, stable_rates, trend_breaks)
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DEATHS, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
 from .model import Warehouse
@@ -375,6 +375,10 @@ def urban_rural(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.urban_rural(_wh(spark, folder).area_summary())
 
 
+def area_trend_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return trend_breaks.trend_breaks(load_feeds(spark, folder, (CASE_TOTALS,))[CASE_TOTALS.table])
+
+
 def growth_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.growth_hotspots(_wh(spark, folder).area_summary())
 
