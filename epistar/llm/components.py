@@ -12,10 +12,21 @@ from epistar.sources.tables import reliable_checkpoint
 TASK_EDGES = 100_000
 
 
-def _tie(edges: DataFrame, upward: bool) -> DataFrame:
-    """Tie each node's neighbours (only the larger ones if ``upward``) to its smallest one."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    tied = edges.join(low, "a")
+def _tie(edges: DataFrame, upward: bool, parts: int) -> DataFrame:
+    """Tie each node's neighbours (only the larger ones if ``upward``) to its smallest one.
+
+    The edges of a node are dealt over up to ``parts`` keys, so that the centre of a large
+    component needs no task of its own; its smallest neighbour is repeated for each key used.
+    """
+    if parts > 1:
+        edges = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(parts)))
+        dealt = edges.groupBy("a", "part").agg(F.min("b").alias("low"))
+        low = dealt.groupBy("a").agg(F.min("low").alias("low"), F.collect_list("part").alias("part"))
+        low = low.withColumn("low", F.least("a", "low"))
+        tied = edges.join(low.select("a", "low", F.explode("part").alias("part")), ["a", "part"])
+    else:
+        low = edges.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        tied = edges.join(low, "a")
     if upward:
         return tied.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return tied.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
@@ -40,5 +51,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = reached
         tasks = 1 + reached[0] // TASK_EDGES
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
-        larger = _tie(both, True).coalesce(tasks).distinct().coalesce(tasks)
-        edges = reliable_checkpoint(_tie(larger, False).coalesce(tasks).distinct().coalesce(tasks))
+        larger = _tie(both, True, tasks).coalesce(tasks).distinct().coalesce(tasks)
+        edges = reliable_checkpoint(_tie(larger, False, tasks).coalesce(tasks).distinct().coalesce(tasks))
