@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import agreeing_forecasts as forecasts
 from ..operators.keys import max_key
 from ..operators import (cleaning, column_rules, dimensions, estimates, facts, indicators, insights, marts, monitoring,
-                         name_matching, planning, quality, stable_rates, trend_breaks)
+                         name_matching, planning, quality, stable_rates, summaries, trend_breaks)
 from ..sources.feeds import ALL_FEEDS, CASE_TOTALS, CASES, DEATHS, DISEASES, load_feeds
 from ..sources.tables import ANALYTICS, RAW, STAGING, Store, new_run_folder, reliable_checkpoint
 from .model import Warehouse
@@ -126,16 +126,13 @@ def fact_child(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by year and return the stored rows."""
-    root = new_run_folder(spark, "warehouse")
-    load = WarehouseLoad(spark, folder, root, allow_repeated_keys=True)
-    load.load_raw()
-    load.load_dimensions()
-    load.load_fact()
-    return load.fact().select("fact_id", *facts.FACT_COLUMNS)
+    fact = facts.with_row_ids(_wh(spark, folder).fact(ids=True)).select("fact_id", *facts.FACT_COLUMNS)
+    stored = _store(spark, "fact").replace_partitions(fact, STAGING, "fact_cases", ["year"])
+    return stored.select(*fact.columns)
 
 
 def fact_cases_allocated(spark: SparkSession, folder: str) -> DataFrame:
-    fact = facts.with_fact_ids(_wh(spark, folder).fact("allocate"))
+    fact = facts.with_row_ids(_wh(spark, folder).fact("allocate", ids=True))
     return fact.select("fact_id", *facts.FACT_KEY[:2], "sex", "age_group", *facts.COUNTS)
 
 
@@ -442,3 +439,12 @@ def risk_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_filter_totals(spark: SparkSession, folder: str) -> DataFrame:
     return planning.filter_totals(_wh(spark, folder).fact())
+
+
+def area_figure_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store summaries of all provinces and years; the figures they give for every filter."""
+    wh = _wh(spark, folder)
+    mart = wh.area_summary("allocate").join(wh.areas.select("area_code", "province_code"), "area_code")
+    stored = _store(spark, "summaries").replace_partitions(
+        summaries.area_summaries(mart), ANALYTICS, "area_figures", ["year"])
+    return summaries.figures_by_filter(stored)

@@ -52,7 +52,7 @@ def test_job_matches_reference_sql(spark, ducks, name, delivery):
     rel = ducks[delivery].sql(reference_sql.reference_sql(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     rows, expected = df.collect(), rel.fetchall()
-    if name == "fact_cases":  # any distinct ids will do
+    if name in ("fact_cases", "fact_cases_allocated"):  # any distinct ids will do
         at = df.columns.index("fact_id")
         assert len({r[at] for r in rows}) == len(rows)
         rows, expected = ([r[:at] + r[at + 1:] for r in map(tuple, x)] for x in (rows, expected))
