@@ -33,6 +33,9 @@ from epistar.sources.tables import new_run_folder
 WINDOW = 10
 #: Bytes of text in an index block; a longer text makes a block of its own.
 BLOCK_BYTES = 1 << 22
+#: An index row holds a whole block, so rows are grouped in files by size from the first one on: writers and readers
+#: hold one group in memory at a time.
+ROW_GROUPS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 #: Phrases sent to the tasks at once; more phrases take more passes over the index.
 PHRASES_PER_PASS = 200_000
 
@@ -69,7 +72,7 @@ def build_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
                 one(order.astype(np.int32), pa.int32())], names=schema.names)
 
     (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-     .mapInArrow(invert, schema).write.parquet(path))
+     .mapInArrow(invert, schema).write.options(**ROW_GROUPS).parquet(path))
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -3,9 +3,10 @@
 import random
 
 import corpus_pipeline
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from epistar.llm import fingerprints, html_text, near_duplicates
+from epistar.llm import decontamination, fingerprints, html_text, near_duplicates
 
 DOCS = "doc_id long, text string, source string, n_chars long, digest string, clean string"
 
@@ -67,3 +68,14 @@ def test_training_order_survives_many_files(spark, tmp_path, monkeypatch):
         at.setdefault(r.doc_id, []).append(r[corpus_pipeline.POSITION])
     got = [at[r.doc_id].pop(0) for r in out.collect()]
     assert out.columns == docs.columns and len(got) > 300 and got == sorted(got) and got[0] < 0.05
+
+
+def test_phrase_index_is_read_in_small_groups_of_rows(spark, tmp_path):
+    # Long texts of numbers, made up for the test: each fills an index block.
+    texts = spark.range(10).coalesce(1).select(
+        F.col("id").alias("doc_id"), F.array_join(F.sequence(F.col("id"), F.lit(600_000)), " ").alias("text"))
+    decontamination.build_index(texts, str(tmp_path / "index"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    groups = [m.row_group(i) for m in files for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 10
+    assert max(g.total_byte_size for g in groups) < 1 << 25
