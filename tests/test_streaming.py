@@ -86,3 +86,16 @@ def test_alerts_are_raised_once_and_withdrawn(spark):
             start = cut
         got = [tuple(x) for x in alerts(spark, f"{root}/events").collect()]
         assert set(got) == expected_alerts(rows) and len(got) == len(set(got)) > 3
+
+
+def test_alerts_outlast_many_batches(spark):
+    # Made-up arrivals, one file a batch: area 1 is raised in the first and withdrawn after many without it.
+    root = tempfile.mkdtemp(prefix="epistar-alerts-")
+    files = [[(1, "1", 2019, M, 3001)], *[[(i, "2", 2019, M, i)] for i in range(2, 13)], [(13, "1", 2019, M, 0), (14, "2", 2019, W, 3000)]]
+    for rows in files:
+        case_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    run_burden_alerts(spark, f"{root}/in", f"{root}/events", f"{root}/progress", max_files_per_trigger=1, partitions=2)
+    found = alerts(spark, f"{root}/events")
+    assert {tuple(r) for r in found.collect()} == {("1", 2019, 1, 3001, 13), ("2", 2019, 14, 3012, None)}
+    states = spark.read.parquet(f"{root}/events").where("area_code = '1'")
+    assert states.count() == 3  # when raised, in the one batch that writes all states, and when withdrawn
