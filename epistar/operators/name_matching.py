@@ -41,7 +41,12 @@ def near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
 
     Both tables hold distinct names in their only column ``name``. Two edits leave one of a long
     name's three parts as it is, moved by two characters at most.
+
+    A name has some hundred keys. So names are dealt to all tasks before their keys are made, and keys
+    are merged rather than broadcast: they are far larger in memory than the names that Spark measures.
     """
+    width = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, known = asked.repartition(width), known.repartition(width)
     name, n = F.col("name"), F.length("name")
     hashed = lambda keys: F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("key")
     parts = F.array(*[_part(name, n, k) for k in range(3)])
@@ -50,7 +55,7 @@ def near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     keyed = lambda rows, short, long, edge: rows.where(n <= SHORT + edge).select("name", hashed(_deletions(name))).unionByName(
         rows.where(n > SHORT - edge).select("name", hashed(long)))
     left = keyed(asked, _deletions, moved, 0).withColumnRenamed("name", "asked")
-    pairs = left.join(keyed(known, _deletions, parts, EDITS), "key").select("asked", "name").distinct()
+    pairs = left.join(keyed(known, _deletions, parts, EDITS).hint("merge"), "key").select("asked", "name").distinct()
     return pairs.withColumn("edits", F.levenshtein("asked", "name", EDITS)).where("edits >= 0")
 
 

@@ -52,3 +52,11 @@ def test_one_nearest_area_gives_its_code(spark):
     filled = name_matching.with_found_codes(feeds["tb_cases"], "tb_cases", found)
     assert filled.columns == CASES.columns and filled.count() == 14
     assert sorted(r.id for r in filled.where("area_code = '1' AND id >= 50").collect()) == [50, 50, 56]
+
+
+def test_keys_of_names_are_not_broadcast(spark):
+    # Two names of one table have far more keys than letters, so no side may be sent whole to every task.
+    table = lambda names: spark.createDataFrame([(x,) for x in names], "name string")
+    near = name_matching.near_names(table(["KOTA ALFO"]), table(["KOTA ALFA", "KOTA BETA"]))
+    assert [tuple(r) for r in near.collect()] == [("KOTA ALFO", "KOTA ALFA", 1)]
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
