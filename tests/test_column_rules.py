@@ -46,6 +46,20 @@ def test_rules_equal_brute_force(spark):
     assert column_rules.column_rules({s.table: feeds[s.table].limit(0) for s in ALL_FEEDS}).count() == 0
 
 
+def test_few_rules_are_counted_over_all_rows(spark, monkeypatch):
+    rows = [(i, "1", "P", str(i // 8), f"A{i // 8}", (M, W)[i % 2], i, "ORANG", 2019 + i // 2 % 4) for i in range(1600)]
+    counted, count = {1: 0, column_rules.SHARE: 0}, column_rules._exceptions
+
+    def counting(values, rules, share=1):
+        counted[share] += len(rules)
+        return count(values, rules, share)
+
+    monkeypatch.setattr(column_rules, "_exceptions", counting)
+    found = column_rules.column_rules({CASES.table: spark.createDataFrame(rows, CASES.schema)}, (CASES,))
+    assert ("area_code", "area_name", 1600, 0) in {tuple(r)[1:] for r in found.collect()}
+    assert counted[1] < counted[column_rules.SHARE]
+
+
 def test_filters_choose_rows_and_change_nothing(spark):
     feeds = make_feeds(spark, {
         "tb_cases": [("1", "A", 2019, M, 100), ("1", "A", 2020, M, 150), ("2", "B", 2020, M, 450)],
