@@ -23,3 +23,12 @@ def test_constraint_counts_move_rows_once_into_partitions_of_a_fixed_size(spark,
     assert {r.rule: r.violations for r in found.collect()} == {
         "repeated_id": 1, "null_key": 3, "repeated_key": 1, "orphan_area": 0, "code_too_long": 0}
     assert ", 6), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profile_deals_ids_over_partitions_of_a_fixed_size(spark, monkeypatch):
+    feeds = make_feeds(spark, {"tb_cases": [("0001", "KOTA A", 2019, "LAKI-LAKI", 5, i) for i in range(1, 8)]})
+    monkeypatch.setattr(quality, "partitions_by_rows", lambda frames: partitions_by_rows(frames, rows=1))
+    found = quality.feed_profile(feeds, (CASES,))
+    ids = found.where("column_name = 'id'").first()
+    assert (ids.non_null, ids.distinct_values, ids.min_value, ids.max_value) == (7, 7, "1", "7")
+    assert ", 7), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
