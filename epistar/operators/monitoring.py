@@ -175,13 +175,13 @@ def top_areas_by_province(area_mart: DataFrame, dim_area: DataFrame, k: int = 10
 def dashboard_extract(fact: DataFrame, dim_area: DataFrame, dim_period: DataFrame,
                       dim_demographic: DataFrame) -> DataFrame:
     """Each fact row with its area, period and demographic attributes."""
-    a = dim_area.select("area_id", "province_code", "province_name", "area_code", "area_name")
+    a = dim_area.select("province_code", "province_name", "area_code", "area_name")
     p = F.broadcast(dim_period.select("period_id", F.col("year").alias("_year"),
                                       "quarter", "semester"))
     d = F.broadcast(dim_demographic)
-    j = (fact.select("area_id", "period_id", "demographic_id", "cases", "suspects", "treated",
+    j = (fact.select("area_code", "period_id", "demographic_id", "cases", "suspects", "treated",
                      "cured", "succeeded", "deaths")
-         .join(a, "area_id").join(p, "period_id").join(d, "demographic_id"))
+         .join(a, "area_code").join(p, "period_id").join(d, "demographic_id"))
     return j.select("province_code", "province_name", "area_code", "area_name",
                     area_type("area_name").alias("area_type"), F.col("_year").alias("year"),
                     "quarter", "semester", "sex", "age_group", "cases", "suspects", "treated",

@@ -1,6 +1,6 @@
 """The work of one task stays the same size when the feeds grow."""
 
-from epistar.operators import quality
+from epistar.operators import monitoring, quality
 from epistar.operators.keys import partitions_by_rows
 from epistar.plans.model import Warehouse
 from epistar.sources.feeds import CASES
@@ -32,3 +32,12 @@ def test_profile_deals_ids_over_partitions_of_a_fixed_size(spark, monkeypatch):
     ids = found.where("column_name = 'id'").first()
     assert (ids.non_null, ids.distinct_values, ids.min_value, ids.max_value) == (7, 7, "1", "7")
     assert ", 7), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_extract_joins_areas_by_the_code_that_rows_are_dealt_by(spark):
+    feeds = make_feeds(spark, {"tb_cases": [("0001", "KOTA A", 2019, "LAKI-LAKI", 5), ("0002", "KOTA B", 2019, "PEREMPUAN", 6)]})
+    wh = Warehouse(feeds, spark)
+    fact = wh.fact(ids=True).drop("area_id", "area_name", "province_code").repartition(3, "area_code")
+    got = monitoring.dashboard_extract(fact, wh.dim_area, wh.dim_period, wh.dim_demographic).collect()
+    assert {(r.area_code, r.area_name, r.sex, r.cases) for r in got} == {
+        ("0001", "KOTA A", "LAKI-LAKI", 5), ("0002", "KOTA B", "PEREMPUAN", 6)}
