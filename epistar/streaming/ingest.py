@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.warehouse import together
 from ..sources.feeds import ALL_FEEDS, CSV_OPTIONS, FeedSpec, bind_by_position, stored_schema
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,19 +69,20 @@ def ingest_feed(spark: SparkSession, landing: str, raw_table: str, checkpoint: s
 def ingest_feeds(spark: SparkSession, landing_root: str, raw_root: str, checkpoint_root: str,
                  specs=ALL_FEEDS, max_files_per_trigger: int | None = None,
                  state_store: str | None = ROCKSDB, partitions: int | None = None,
-                 fmt: str = "parquet") -> None:
+                 fmt: str = "parquet", concurrent_feeds: int = 4) -> None:
     """Run one ingest pass for every feed: ``<landing_root>/<table>`` into
     ``<raw_root>/<table>``, with progress in ``<checkpoint_root>/<table>``.
 
     The RocksDB state store keeps the id state on local disk with
-    incremental checkpoints, so it is not bounded by executor memory.
+    incremental checkpoints, so it is not bounded by executor memory. Feeds are
+    independent of each other, so ``concurrent_feeds`` of them are ingested at a time.
     """
     if state_store:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     with state_partitions(spark, partitions):
-        for spec in specs:
-            ingest_feed(spark, f"{landing_root}/{spec.table}", f"{raw_root}/{spec.table}",
-                        f"{checkpoint_root}/{spec.table}", spec, max_files_per_trigger, fmt)
+        together({s.table: (lambda s=s: ingest_feed(
+            spark, f"{landing_root}/{s.table}", f"{raw_root}/{s.table}", f"{checkpoint_root}/{s.table}", s,
+            max_files_per_trigger, fmt)) for s in specs}, concurrent_feeds)
 
 
 def ingest_summary(spark: SparkSession, raw_root: str, specs=ALL_FEEDS) -> DataFrame:
