@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.feeds import ALL_FEEDS, FEMALE, MALE, SEXES
+from .keys import partitions_by_rows
 
 
 def uniform(text: Column) -> Column:
@@ -59,12 +60,14 @@ def indicator_table(feeds, years=(2010, 2025), specs=ALL_FEEDS) -> DataFrame:
                  else category.isin(*SEXES) if s.category == "sex" else category.isNotNull())
         parts.append(feeds[s.table].where(F.col("area_code").isNotNull()).select(
             F.lit(s.table).alias("indicator"), "id", "area_code", "year", category.alias("category"),
-            F.col(s.count).alias("value"), uniform_area(F.col("area_name")).alias("area_name"),
-            F.coalesce(known, F.lit(False)).alias("known")))
-    rows = reduce(DataFrame.unionByName, parts)
-    values = (rows.where(F.col("known") & F.col("year").between(*years))
-              .groupBy("indicator", "area_code", "year", "category")
-              .agg(F.max_by("value", "id").alias("value")).where(F.col("value") > 0))
-    names = carried_names(rows)
-    return values.join(names, "area_code", "left").select(
-        "indicator", "area_code", "area_name", "year", "category", "value")
+            F.col(s.count).alias("value"), uniform_area(F.col("area_name")).alias("spelling"),
+            (F.coalesce(known, F.lit(False)) & F.coalesce(F.col("year").between(*years), F.lit(False))).alias("known")))
+    # Rows move once, by area: all that follows is counted and chosen within an area.
+    rows = reduce(DataFrame.unionByName, parts).repartition(
+        partitions_by_rows([feeds[s.table] for s in specs]), "area_code").distinct()
+    carried = F.when(F.col("spelling").isNotNull(), F.struct(
+        -F.count("id").over(Window.partitionBy("area_code", "spelling")), "spelling"))
+    named = rows.withColumn("carried", carried).withColumn(
+        "area_name", F.min("carried").over(Window.partitionBy("area_code"))["spelling"])
+    return (named.where("known").groupBy("indicator", "area_code", "area_name", "year", "category")
+            .agg(F.max_by("value", "id").alias("value")).where(F.col("value") > 0))

@@ -1,6 +1,6 @@
 """The work of one task stays the same size when the feeds grow."""
 
-from epistar.operators import monitoring, quality
+from epistar.operators import indicators, monitoring, quality
 from epistar.operators.keys import partitions_by_rows
 from epistar.plans.model import Warehouse
 from epistar.sources.feeds import CASES
@@ -41,3 +41,13 @@ def test_extract_joins_areas_by_the_code_that_rows_are_dealt_by(spark):
     got = monitoring.dashboard_extract(fact, wh.dim_area, wh.dim_period, wh.dim_demographic).collect()
     assert {(r.area_code, r.area_name, r.sex, r.cases) for r in got} == {
         ("0001", "KOTA A", "LAKI-LAKI", 5), ("0002", "KOTA B", "PEREMPUAN", 6)}
+
+
+def test_indicators_move_rows_once(spark, monkeypatch):
+    rows = [("0001", "KOTA A", 2019, "LAKI-LAKI", 5, 1), ("0001", "KOTA B", 2019, "laki-laki", 6, 3),
+            ("0001", "KOTA B", 2019, "laki-laki", 6, 3), ("0001", "KOTA A", 2008, "LAKI-LAKI", 7, 2)]
+    monkeypatch.setattr(indicators, "partitions_by_rows", lambda frames: partitions_by_rows(frames, rows=1))
+    found = indicators.indicator_table(make_feeds(spark, {"tb_cases": rows}), specs=(CASES,))
+    assert [tuple(r) for r in found.collect()] == [("tb_cases", "0001", "KOTA A", 2019, "LAKI-LAKI", 6)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ", 4), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
