@@ -2,6 +2,7 @@
 
 from epistar.operators import indicators, monitoring, quality
 from epistar.operators.keys import partitions_by_rows
+from epistar.plans import warehouse
 from epistar.plans.model import Warehouse
 from epistar.sources.feeds import CASES
 
@@ -51,3 +52,15 @@ def test_indicators_move_rows_once(spark, monkeypatch):
     assert [tuple(r) for r in found.collect()] == [("tb_cases", "0001", "KOTA A", 2019, "LAKI-LAKI", 6)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert ", 4), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_fact_is_written_in_tasks_of_a_fixed_size(spark, tmp_path, monkeypatch):
+    rows = [(f"{i:04}", "KOTA A", 2019, "LAKI-LAKI", 5) for i in range(40)]
+    for table, feed in make_feeds(spark, {"tb_cases": rows}).items():
+        feed.write.parquet(f"{tmp_path}/feeds/{table}.parquet")
+    monkeypatch.setattr(warehouse, "partitions_by_rows", lambda frames, rows: partitions_by_rows(frames, rows=10))
+    load = warehouse.WarehouseLoad(spark, f"{tmp_path}/feeds", f"{tmp_path}/warehouse", allow_repeated_keys=True)
+    load.load_raw()
+    load.load_dimensions()
+    load.load_fact()
+    assert load.fact().count() == 40 and len(load.fact().inputFiles()) == 4
