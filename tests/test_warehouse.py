@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epistar.operators.quality import RepeatedKeysError
 from epistar.plans.warehouse import Stopped, WarehouseLoad
-from epistar.sources.tables import STAGING
+from epistar.sources.tables import STAGING, Store
 
 from conftest import data_root
 
@@ -58,3 +58,11 @@ def test_rerun_keeps_ids_and_replaces(spark, delivery, clean_run):
     fact = again.fact()
     assert fact.groupBy("area_code", "year", "sex", "age_group").count() \
         .where(F.col("count") > 1).count() == 0
+
+
+def test_stored_tables_are_small(spark):
+    store = Store(spark, root())
+    rows = spark.range(20)
+    for write in (store.replace, store.append):
+        assert all(".zstd" in f for f in write(rows, STAGING, "ids").inputFiles())
+    assert all(".zstd" in f for f in store.replace_partitions(rows.withColumn("year", F.lit(1)), STAGING, "years", ["year"]).inputFiles())
