@@ -1,6 +1,6 @@
 """The work of one task stays the same size when the feeds grow."""
 
-from epistar.operators import indicators, monitoring, quality
+from epistar.operators import facts, indicators, monitoring, quality
 from epistar.operators.keys import partitions_by_rows
 from epistar.plans import warehouse
 from epistar.plans.model import Warehouse
@@ -64,3 +64,13 @@ def test_fact_is_written_in_tasks_of_a_fixed_size(spark, tmp_path, monkeypatch):
     load.load_dimensions()
     load.load_fact()
     assert load.fact().count() == 40 and len(load.fact().inputFiles()) == 4
+
+
+def test_area_years_move_once_when_dealt_by_area(spark):
+    feeds = make_feeds(spark, {"tb_cases": [("0001", "KOTA A", 2019, "LAKI-LAKI", 5, 1), ("0001", "KOTA A", 2019, "LAKI-LAKI", 6, 2)],
+                               "tb_deaths": [("0001", "KOTA A", 2019, 3)]})
+    wh = Warehouse(feeds, spark)
+    counts = facts.area_year_counts(feeds, partitions=3)
+    assert [(r.area_code, r.year, r.cases_m, r.deaths) for r in counts.collect()] == [("0001", 2019, 6, 3)]
+    plan = counts.join(wh.areas.repartition(3, "area_code").hint("merge"), "area_code")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(area_code" in plan and ", year" not in "".join(x for x in plan.split("\n") if "Exchange" in x)

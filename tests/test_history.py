@@ -47,3 +47,11 @@ def test_history_of_feeds(spark, tmp_path):
         "sex", "cases", "deaths", "valid_from", "valid_to").collect()}
     assert got == {(M, 5, 0, 7, 8), (M, 5, 3, 8, None), (W, 8, 3, 8, None)}
     assert FACT_KEY == ["area_code", "year", "sex", "age_group"]
+
+
+def test_a_fact_dealt_by_area_stays_where_it_is(spark, tmp_path):
+    history = FactHistory(spark, str(tmp_path))
+    history.load(1, fact(spark, {"a": 5, "b": 6, "c": 7}))
+    found = history.changed_rows(2, fact(spark, {"a": 5, "b": 9, "d": 1}).repartition(3, "area_code"), 3)
+    assert {(r.area_code, r.cases, r.gone) for r in found.collect()} == {("b", 9, False), ("c", None, True), ("d", 1, False)}
+    assert "ENSURE_REQUIREMENTS" not in found._jdf.queryExecution().executedPlan().toString()
