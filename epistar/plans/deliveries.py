@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import marts
 from ..operators.facts import COUNTS, FACT_KEY
+from ..operators.keys import partitions_by_rows
 from ..sources.feeds import ALL_FEEDS
 from ..sources.tables import ANALYTICS, STAGING, Store, new_run_folder
 from .warehouse import WarehouseLoad
@@ -103,4 +104,6 @@ def delivered_rows(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(s.table).alias("feed"), "id", *place,
         (F.col(s.category) if s.category else F.lit(None).cast("string")).alias("category"),
         F.col(s.count).alias("value"), "unit", "year") for s in ALL_FEEDS])
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # Rows differ as a rule, so combining them before they move would only fill the tasks' memory.
+    dealt = rows.repartition(partitions_by_rows(feeds.values()), "province_code", "area_code")
+    return dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))

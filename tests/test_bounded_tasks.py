@@ -2,7 +2,7 @@
 
 from epistar.operators import facts, indicators, monitoring, quality
 from epistar.operators.keys import partitions_by_rows
-from epistar.plans import warehouse
+from epistar.plans import deliveries, warehouse
 from epistar.plans.model import Warehouse
 from epistar.sources.feeds import CASES
 
@@ -74,3 +74,14 @@ def test_area_years_move_once_when_dealt_by_area(spark):
     assert [(r.area_code, r.year, r.cases_m, r.deaths) for r in counts.collect()] == [("0001", 2019, 6, 3)]
     plan = counts.join(wh.areas.repartition(3, "area_code").hint("merge"), "area_code")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(area_code" in plan and ", year" not in "".join(x for x in plan.split("\n") if "Exchange" in x)
+
+
+def test_delivered_rows_are_counted_in_tasks_of_a_fixed_size(spark, tmp_path, monkeypatch):
+    rows = [("0001", "KOTA A", 2019, "LAKI-LAKI", 5, 1)] * 2 + [(None, "KOTA B", 2019, None, 7, 3)]
+    for table, feed in make_feeds(spark, {"tb_cases": rows}).items():
+        feed.write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(deliveries, "partitions_by_rows", lambda frames: partitions_by_rows(frames, rows=1))
+    found = deliveries.delivered_rows(spark, str(tmp_path))
+    assert sorted((r.id, r.copies) for r in found.collect()) == [(1, 2), (3, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ", 3), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
