@@ -12,17 +12,22 @@ from .keys import partitions_by_rows
 
 
 def uniform(text: Column) -> Column:
-    """Upper case, with single spaces between words and none at the ends."""
-    return F.upper(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")))
+    """Upper case, with single spaces between words and none at the ends.
+
+    Most texts are spaced well already, so only the others go through the slower pattern.
+    """
+    odd = reduce(Column.__or__, [text.contains(space) for space in ("  ", "\t", "\r", "\n")])
+    return F.upper(F.trim(F.when(odd, F.regexp_replace(text, r"[ \t\r\n]+", " ")).otherwise(text)))
 
 
 def uniform_sex(text: Column) -> Column:
     label = uniform(text)
-    return F.when(label == "L", MALE).when(label == "P", FEMALE).otherwise(label)
+    return F.when(text.isin(*SEXES), text).when(label == "L", MALE).when(label == "P", FEMALE).otherwise(label)
 
 
 def uniform_area(text: Column) -> Column:
-    return F.regexp_replace(uniform(text), r"^KAB\.", "KABUPATEN")
+    name = uniform(text)
+    return F.when(name.startswith("KAB."), F.regexp_replace(name, r"^KAB\.", "KABUPATEN")).otherwise(name)
 
 
 def carried_names(rows: DataFrame) -> DataFrame:

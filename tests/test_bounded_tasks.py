@@ -1,5 +1,7 @@
 """The work of one task stays the same size when the feeds grow."""
 
+from pyspark.sql import functions as F
+
 from epistar.operators import facts, indicators, monitoring, quality
 from epistar.operators.keys import partitions_by_rows
 from epistar.plans import deliveries, warehouse
@@ -85,3 +87,10 @@ def test_delivered_rows_are_counted_in_tasks_of_a_fixed_size(spark, tmp_path, mo
     assert sorted((r.id, r.copies) for r in found.collect()) == [(1, 2), (3, 1)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert ", 3), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_well_spaced_labels_skip_the_pattern(spark):
+    texts = [" kab.  a\tb ", "KAB. A", "Kota\r\nB", "KOTA KAB. C", "", None, "  "]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(indicators.uniform_area(F.col("t")).alias("t"))
+    assert [r.t for r in found.collect()] == ["KABUPATEN A B", "KABUPATEN A", "KOTA B", "KOTA KAB. C", "", None, ""]
+    assert "Contains(" in found._jdf.queryExecution().executedPlan().toString()
